@@ -97,7 +97,11 @@ def one_hot_levels(df: DataFrame, cols: list[str] = CATEGORICAL_FEATURES) -> Dat
 
 
 def preprocessing(train: DataFrame) -> tuple[PipelineModel, list[str]]:
-    """Fit scaling and one-hot encoding on ``train``; returns the model and encoded names."""
+    """Fit scaling and one-hot encoding on ``train``; returns the model and encoded names.
+
+    The indexers keep unseen and null codes in an extra last index, which the
+    encoder drops, so they encode as all zeros.
+    """
     stats = {r["column_name"]: (r["mean"], r["scale"]) for r in scaler_stats(train, NUMERIC_FEATURES).collect()}
     exprs = []
     for c in NUMERIC_FEATURES:
@@ -108,8 +112,7 @@ def preprocessing(train: DataFrame) -> tuple[PipelineModel, list[str]]:
     indexers = [StringIndexer(inputCol=c, outputCol=f"_i_{c}", handleInvalid="keep",
                               stringOrderType="alphabetAsc") for c in CATEGORICAL_FEATURES]
     encoder = OneHotEncoder(inputCols=[f"_i_{c}" for c in CATEGORICAL_FEATURES],
-                            outputCols=[f"_o_{c}" for c in CATEGORICAL_FEATURES], dropLast=True,
-                            handleInvalid="keep")
+                            outputCols=[f"_o_{c}" for c in CATEGORICAL_FEATURES], dropLast=True)
     assembler = VectorAssembler(inputCols=[f"_z_{c}" for c in NUMERIC_FEATURES]
                                 + [f"_o_{c}" for c in CATEGORICAL_FEATURES], outputCol="features")
     model = Pipeline(stages=[scaler, *indexers, encoder, assembler]).fit(train)
@@ -441,7 +444,13 @@ def feature_importance(bundle: dict, k: int = 15, model: str = "forest") -> list
     return ranked[:k]
 
 
-def sample_rows(df: DataFrame, n: int = 2000, seed: int = 42) -> DataFrame:
-    """At most ``n`` rows chosen by a seeded hash of their values (order-free)."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    return df.withColumn("_h", h).orderBy("_h", *df.columns).limit(n).drop("_h")
+def sample_rows(df: DataFrame, n: int = 2000, seed: int = 42, order_col: str | None = None) -> DataFrame:
+    """At most ``n`` rows chosen by a seeded hash of their values (order-free).
+
+    A top-n by hash: each partition keeps its n smallest, then one merge of
+    those candidates. With ``order_col`` the hash is kept as the rows' order.
+    """
+    cols = df.columns
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+    picked = df.withColumn("_h", h).orderBy("_h", *cols).limit(n)
+    return picked.withColumnRenamed("_h", order_col) if order_col else picked.drop("_h")

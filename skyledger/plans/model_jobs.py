@@ -8,6 +8,7 @@ load the saved bundle and train it first when none exists.
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import round_half_up
 from skyledger.functions.sql import r as sql_round
-from skyledger.operators import ml
+from skyledger.operators import explain, ml
 from skyledger.operators.cleaning import CLEAN_FLIGHTS_SQL
 from skyledger.plans.feature_jobs import feature_table, graph_metrics
 from skyledger.plans.inputs import cleaned, raw
@@ -185,11 +186,18 @@ def _model_path(spark: SparkSession, root: str) -> str:
     return f"{lake_root(spark)}/models/{tag}"
 
 
+def model_sizes(spark: SparkSession, sizes: dict | None = None) -> dict:
+    """Model sizes: the defaults, then the session's ``skyledger.model.sizes`` JSON, then ``sizes``."""
+    configured = spark.conf.get("skyledger.model.sizes", None)
+    return dict(ml.DEFAULT_SIZES, **(json.loads(configured) if configured else {}), **(sizes or {}))
+
+
 def train_delay_models(spark: SparkSession, root: str, sizes: dict | None = None) -> DataFrame:
     """Train on the train split, tune the cutoff on the test split, save the bundle.
 
     Returns one row per model with its training rows and test-split scores.
     """
+    sizes = model_sizes(spark, sizes)
     rows = features(spark, root).filter(F.col("cancelled_flag") == 0)
     split = ml.stratified_split(rows).cache()
     train = split.filter(F.col("split") == "train").select(*ml.TRAINING_COLUMNS)
@@ -265,3 +273,32 @@ def score_what_if_scenarios(spark: SparkSession, root: str) -> DataFrame:
     b = bundle(spark, root)
     rows = ml.scenario_features(raw(spark, root, "scenarios"))
     return ml.score(rows, b, ["scenario_id", "is_weekend", "is_bad_weather"])
+
+
+def explained_rows(spark: SparkSession, root: str, n: int = 2000, seed: int = 42) -> DataFrame:
+    """Shapley values of the boosted classifier (log-odds) on the seeded sample of training rows."""
+    b = bundle(spark, root)
+    rows = ml.sample_rows(training_rows(spark, root), n, seed, order_col="_order")
+    encoded = b["preprocessing"].transform(rows).select("_order", "features")
+    model = b["boosted"]
+    explainer = explain.boosted_explainer(spark, model, f"{_model_path(spark, root)}/boosted", model.numFeatures)
+    return explain.shap_values(encoded, explainer, b["feature_names"])
+
+
+def shap_values(spark: SparkSession, root: str) -> DataFrame:
+    return explained_rows(spark, root)
+
+
+def shap_importance(spark: SparkSession, root: str) -> DataFrame:
+    return explain.shap_importance(explained_rows(spark, root))
+
+
+def shap_dependence(spark: SparkSession, root: str) -> DataFrame:
+    return explain.shap_dependence(explained_rows(spark, root))
+
+
+def explain_delay_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per-flight Shapley values on the sample, published, and their mean |value| per feature."""
+    path = f"{lake_root(spark)}/explanations/{_model_path(spark, root).rsplit('/', 1)[-1]}"
+    explained_rows(spark, root).write.mode("overwrite").parquet(f"{path}/shap_values")
+    return explain.shap_importance(spark.read.parquet(f"{path}/shap_values"))
