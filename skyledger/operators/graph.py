@@ -198,9 +198,9 @@ def betweenness(edges: DataFrame, cost: str = "flight_count", weight: str = "fli
         graph = bc.value
         for batch in batches:
             score = _brandes_sources(list(batch["airport_code"]), graph)
-            yield pd.DataFrame({"airport_code": list(score.keys()),
-                                "partial": [float(v) for v in score.values()]},
-                               columns=["airport_code", "partial"])
+            if score:
+                yield pd.DataFrame({"airport_code": pd.Series(list(score.keys()), dtype=object),
+                                    "partial": pd.Series([float(v) for v in score.values()], dtype="float64")})
 
     partial = nodes.repartition(slices, "airport_code").mapInPandas(run, BETWEENNESS_SCHEMA)
     summed = partial.groupBy("airport_code").agg(F.sum("partial").alias("_s"))
