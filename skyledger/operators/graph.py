@@ -40,6 +40,21 @@ def route_edges(cleaned: DataFrame) -> DataFrame:
         first_in_order(F.col("distance_miles"), ROW_ORDER).alias("distance"))
 
 
+def materialize(table: DataFrame) -> DataFrame:
+    """Write a small derived table (edges, daily series) to the shared checkpoint folder once.
+
+    The graph and forecast steps read such tables many times; without this each
+    read would rescan and re-aggregate every flight leg. A table that is
+    already checkpointed is returned as is.
+    """
+    if getattr(table, "_skyledger_materialized", False):
+        return table
+    ensure_checkpoint_dir(table.sparkSession)
+    out = table.checkpoint()
+    out._skyledger_materialized = True
+    return out
+
+
 def graph_nodes(edges: DataFrame) -> DataFrame:
     """Every airport code at either end of an edge."""
     return (edges.select(F.col("origin_airport").alias("airport_code"))
@@ -60,7 +75,7 @@ def airport_degrees(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, alpha: float = 0.85, tol: float = 1e-6, max_iter: int = 100,
-             weight: str = "flight_count", rounds_per_check: int = 5) -> DataFrame:
+             weight: str = "flight_count", rounds_per_check: int = 6, extrapolate: bool = True) -> DataFrame:
     """Weighted PageRank by power iteration on DataFrames.
 
     The target is r(v) = (1 - alpha) / N + alpha * (sum of r(u) w(u, v) / W(u)
@@ -72,14 +87,15 @@ def pagerank(edges: DataFrame, alpha: float = 0.85, tol: float = 1e-6, max_iter:
     nodes without in-edges keep their row.
 
     Every ``rounds_per_check`` rounds the state is checkpointed to the shared
-    checkpoint folder (cutting the lineage) and the L1 change of the
-    normalised ranks over the last round is measured; the remaining distance
-    to the fixed point is estimated from the observed contraction between
-    checks, and rounds stop once it is half of N * tol. Not converging
+    checkpoint folder (cutting the lineage) and the exact PageRank operator G is
+    applied once to the normalised vector r: since G contracts L1 distances by
+    alpha, ||r - r*||_1 <= ||G r - r||_1 / (1 - alpha), and rounds stop once
+    that bound is below N * tol. Between checks an Aitken step extrapolates
+    each node's geometric tail, which the bound then verifies. Not converging
     within ``max_iter`` rounds raises.
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    edges = materialize(edges)
     e = edges.select(F.col("origin_airport").alias("src"), F.col("destination_airport").alias("dst"),
                      F.col(weight).cast("double").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("_wsum"))
@@ -91,37 +107,60 @@ def pagerank(edges: DataFrame, alpha: float = 0.85, tol: float = 1e-6, max_iter:
                                           F.lit(False).alias("is_self"))
              .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
                                        F.lit(0.0).alias("p"), F.lit(True).alias("is_self")))).checkpoint()
-    x = nodes.select("node", F.lit(1.0).alias("x"), F.lit(1.0).alias("x_prev")).checkpoint()
-    done, change, rounds, last = False, None, 0, None
+    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_o"))
+    x = (nodes.join(has_out, "node", "left")
+         .select("node", F.coalesce("_o", F.lit(False)).alias("has_out"), F.lit(1.0).alias("x"),
+                 F.lit(1.0).alias("x_prev"), F.lit(1.0).alias("x_prev2"))).checkpoint()
+    done, bound, rounds = False, None, 0
     while rounds < max_iter and not done:
-        todo = max(1, min(rounds_per_check, max_iter - rounds))
-        for _ in range(todo):
+        for _ in range(max(1, min(rounds_per_check, max_iter - rounds))):
             x = _pagerank_step(x, links, alpha)
             rounds += 1
         x = x.checkpoint()
-        sums = x.agg(F.sum("x").alias("t"), F.sum("x_prev").alias("tp")).first()
-        change = x.agg(F.sum(F.abs(F.col("x") / sums["t"] - F.col("x_prev") / sums["tp"]))).first()[0]
-        # Remaining error of the normalised ranks from the observed per-round contraction.
-        if last is not None and 0 < change < last[0]:
-            rate = (change / last[0]) ** (1.0 / todo)
-            done = change * rate / (1 - rate) <= 0.5 * n * tol
-        done = done or change == 0
-        log.info("pagerank rounds=%d change=%.3g", rounds, change)
-        last = (change, todo)
+        bound = _pagerank_error_bound(x, links, alpha, n)
+        done = bound <= n * tol
+        log.info("pagerank rounds=%d error bound=%.3g target=%.3g", rounds, bound, n * tol)
+        if not done and extrapolate and rounds >= 3:
+            x = _aitken(x)
     if not done:
-        raise RuntimeError(f"PageRank did not converge in {max_iter} rounds (L1 change {change})")
+        raise RuntimeError(f"PageRank did not converge in {max_iter} rounds (error bound {bound})")
     total = x.agg(F.sum("x").alias("_t"))
     return (x.withColumn("_one", F.lit(1)).join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
             .select(F.col("node").alias("airport_code"), (F.col("x") / F.col("_t")).alias("pagerank")))
 
 
 def _pagerank_step(x: DataFrame, links: DataFrame, alpha: float) -> DataFrame:
-    state = x.select(F.col("node").alias("src"), F.col("x").alias("_xv"))
+    state = x.select(F.col("node").alias("src"), F.col("x").alias("_xv"), F.col("x_prev").alias("_xp"),
+                     F.col("has_out").alias("_ho"))
     msgs = links.join(state, "src")
+    self_link = F.col("is_self")
     agg = msgs.groupBy(F.col("dst").alias("node")).agg(
-        F.sum(F.col("p") * F.col("_xv")).alias("_s"), F.max(F.when(F.col("is_self"), F.col("_xv"))).alias("_old"))
-    new_x = F.lit(1.0) + alpha * F.col("_s")
-    return agg.select("node", new_x.alias("x"), F.col("_old").alias("x_prev"))
+        F.sum(F.col("p") * F.col("_xv")).alias("_s"), F.max(F.when(self_link, F.col("_xv"))).alias("_old"),
+        F.max(F.when(self_link, F.col("_xp"))).alias("_old_prev"),
+        F.max(F.when(self_link, F.col("_ho"))).alias("has_out"))
+    return agg.select("node", "has_out", (F.lit(1.0) + alpha * F.col("_s")).alias("x"),
+                      F.col("_old").alias("x_prev"), F.col("_old_prev").alias("x_prev2"))
+
+
+def _pagerank_error_bound(x: DataFrame, links: DataFrame, alpha: float, n: int) -> float:
+    """||G r - r||_1 / (1 - alpha) for r = x / sum(x): a bound on ||r - r*||_1."""
+    sums = x.agg(F.sum("x").alias("t"), F.sum(F.when(~F.col("has_out"), F.col("x"))).alias("d")).first()
+    total, dangling = sums["t"], (sums["d"] or 0.0) / sums["t"]
+    r = x.select(F.col("node").alias("src"), (F.col("x") / total).alias("_r"))
+    applied = links.join(r, "src").groupBy(F.col("dst").alias("node")).agg(
+        F.sum(F.col("p") * F.col("_r")).alias("_s"), F.max(F.when(F.col("is_self"), F.col("_r"))).alias("_r"))
+    g = (1 - alpha) / n + alpha * (F.col("_s") + dangling / n)
+    residual = applied.agg(F.sum(F.abs(g - F.col("_r")))).first()[0]
+    return residual / (1 - alpha)
+
+
+def _aitken(x: DataFrame) -> DataFrame:
+    """Extrapolate each node's geometric tail: x + d1 q / (1 - q), q = d1 / d0."""
+    d1 = F.col("x") - F.col("x_prev")
+    d0 = F.col("x_prev") - F.col("x_prev2")
+    q = F.try_divide(d1, d0)
+    ok = (d0 != 0) & (q > 0) & (q < 0.99)
+    return x.withColumn("x", F.when(ok, F.col("x") + d1 * q / (1 - q)).otherwise(F.col("x")))
 
 
 BETWEENNESS_SCHEMA = T.StructType([T.StructField("airport_code", T.StringType()),
@@ -177,6 +216,7 @@ def betweenness(edges: DataFrame, cost: str = "flight_count", weight: str = "fli
     partial scores, which a grouped sum combines.
     """
     spark = edges.sparkSession
+    edges = materialize(edges)
     n_edges = edges.count()
     if n_edges > MAX_BROADCAST_EDGES:
         raise ValueError(f"route graph has {n_edges} edges, above the broadcast bound {MAX_BROADCAST_EDGES}")
@@ -211,6 +251,7 @@ def betweenness(edges: DataFrame, cost: str = "flight_count", weight: str = "fli
 
 def airport_graph_metrics(edges: DataFrame, cost: str = "flight_count") -> DataFrame:
     """Per airport: betweenness and PageRank (6 places) and weighted volumes."""
+    edges = materialize(edges)
     pr = pagerank(edges)
     bt = betweenness(edges, cost=cost)
     deg = airport_degrees(edges)

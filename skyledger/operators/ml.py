@@ -140,13 +140,52 @@ DEFAULT_SIZES = {
 }
 
 
+# Driver-side bytes per tree node while a forest is grown and held, and the share
+# of the driver heap the forests may take.
+NODE_BYTES = 400
+FOREST_HEAP_SHARE = 0.25
+
+
+def _driver_heap_bytes(spark: SparkSession) -> int | None:
+    try:
+        return int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory())
+    except Exception:
+        return None
+
+
+def fit_forest_depth(trees: int, depth: int, rows: int, min_leaf: int, heap_bytes: int | None) -> int:
+    """Largest depth <= ``depth`` whose trees fit the driver's share of the heap.
+
+    A tree of depth d has at most min(2^(d+1), 2 rows / min_leaf) nodes, and the
+    driver holds every node of every tree.
+    """
+    if not heap_bytes:
+        return depth
+    budget = heap_bytes * FOREST_HEAP_SHARE / NODE_BYTES
+    while depth > 4 and trees * min(2 ** (depth + 1), 2 * rows / max(1, min_leaf)) > budget:
+        depth -= 1
+    return depth
+
+
 def train_models(train: DataFrame, sizes: dict | None = None, seed: int = 42) -> dict:
-    """Fit preprocessing, the forest and boosted classifiers and the delay regressor."""
+    """Fit preprocessing, the forest and boosted classifiers and the delay regressor.
+
+    Forest depths are lowered (with a warning) when the trees would not fit the
+    driver's heap, which holds every node of a random forest.
+    """
     s = dict(DEFAULT_SIZES, **(sizes or {}))
     prep, names = preprocessing(train)
     encoded = class_weights(prep.transform(train), "is_delayed_15m").select(
         "features", F.col("is_delayed_15m").cast("double").alias("label"), "weight",
         F.col("arr_delay_mins").cast("double").alias("minutes")).cache()
+    rows = encoded.count()
+    heap = _driver_heap_bytes(train.sparkSession)
+    for prefix in ("forest", "regressor"):
+        fitted = fit_forest_depth(s[f"{prefix}_trees"], s[f"{prefix}_depth"], rows, s[f"{prefix}_min_leaf"], heap)
+        if fitted < s[f"{prefix}_depth"]:
+            log.warning("%s depth lowered from %d to %d to fit a %d MB driver heap", prefix,
+                        s[f"{prefix}_depth"], fitted, (heap or 0) // (1 << 20))
+            s[f"{prefix}_depth"] = fitted
     forest = RandomForestClassifier(
         numTrees=s["forest_trees"], maxDepth=s["forest_depth"], minInstancesPerNode=s["forest_min_leaf"],
         featureSubsetStrategy="sqrt", weightCol="weight", seed=seed, labelCol="label").fit(encoded)

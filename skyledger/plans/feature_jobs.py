@@ -9,7 +9,7 @@ from skyledger.operators import features as fe
 from skyledger.operators import graph as gr
 from skyledger.operators import timeseries as tsr
 from skyledger.operators.cleaning import CLEANED_COLUMNS
-from skyledger.plans.inputs import cleaned, raw
+from skyledger.plans.inputs import cleaned, published_cleaned, raw
 from skyledger.session import lake_root
 from skyledger.sources.tables import write_table
 
@@ -43,13 +43,13 @@ def feature_table(clean: DataFrame, metrics: DataFrame | None, holidays: list[st
     return legs.select(*CLEANED_COLUMNS, *FEATURE_COLUMNS, *extra)
 
 
-def graph_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return gr.airport_graph_metrics(gr.route_edges(cleaned(spark, root)))
+def graph_metrics(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
+    return gr.airport_graph_metrics(gr.route_edges(clean if clean is not None else cleaned(spark, root)))
 
 
 def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    clean = cleaned(spark, root)
-    return feature_table(clean, graph_metrics(spark, root)).drop("_row_order")
+    clean = published_cleaned(spark, root)
+    return feature_table(clean, graph_metrics(spark, root, clean)).drop("_row_order")
 
 
 def calendar_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +72,7 @@ def weather_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interaction_features(spark: SparkSession, root: str) -> DataFrame:
-    legs = fe.weather_features(fe.with_origin_hourly_traffic(cleaned(spark, root)))
+    legs = fe.weather_features(fe.with_origin_hourly_traffic(published_cleaned(spark, root)))
     return fe.interaction_features(legs).select(
         "flight_id", "turnaround_wind_interaction", "congestion_weather_index", "is_peak_afternoon_bank")
 
@@ -117,24 +117,23 @@ def airport_graph_metrics(spark: SparkSession, root: str, out_root: str | None =
 
 
 def with_centrality(spark: SparkSession, root: str) -> DataFrame:
-    clean = cleaned(spark, root)
-    return gr.route_centrality(clean, graph_metrics(spark, root))
+    clean = published_cleaned(spark, root)
+    return gr.route_centrality(clean, graph_metrics(spark, root, clean))
 
 
 def route_corridors(spark: SparkSession, root: str) -> DataFrame:
-    clean = cleaned(spark, root)
-    edges = gr.route_edges(clean)
+    edges = gr.materialize(gr.route_edges(cleaned(spark, root)))
     return gr.route_corridors(edges, raw(spark, root, "airports"), gr.airport_graph_metrics(edges))
 
 
 def closure_impact(spark: SparkSession, root: str, airport: str | None = None) -> DataFrame:
     """Closure exposure at ``airport`` (default: the busiest origin in the data)."""
-    clean = cleaned(spark, root)
+    clean = published_cleaned(spark, root)
     return gr.closure_impact(clean, airport=airport or gr.hub_of(clean))
 
 
 def same_day_cascade(spark: SparkSession, root: str, airport: str | None = None) -> DataFrame:
-    clean = cleaned(spark, root)
+    clean = published_cleaned(spark, root)
     return gr.same_day_cascade(clean, airport=airport or gr.hub_of(clean))
 
 
@@ -151,9 +150,9 @@ def fit_hub_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hub_forecast(spark: SparkSession, root: str) -> DataFrame:
-    clean = cleaned(spark, root)
-    last = clean.agg(F.max("flight_date")).first()[0]
-    return tsr.forecast_hubs(tsr.daily_series(clean), last)
+    daily = gr.materialize(tsr.daily_series(cleaned(spark, root)))
+    last = daily.agg(F.max("flight_date")).first()[0]
+    return tsr.forecast_hubs(daily, last)
 
 
 def forecast_hub_capacity(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -165,10 +164,9 @@ def forecast_hub_capacity(spark: SparkSession, root: str, out_root: str | None =
 
 def hub_forecast_summary(spark: SparkSession, root: str, hub: str | None = None,
                          alerts: list[str] | None = None) -> DataFrame:
-    forecast = hub_forecast(spark, root).cache()
+    forecast = gr.materialize(hub_forecast(spark, root))
     if hub is None:
         row = forecast.agg(F.min("airport_code")).first()
-        clean = cleaned(spark, root)
-        busiest = gr.hub_of(clean)
+        busiest = gr.hub_of(cleaned(spark, root))
         hub = busiest if forecast.filter(F.col("airport_code") == busiest).limit(1).count() else row[0]
     return tsr.hub_forecast_summary(forecast, hub or "", alerts)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import hashlib
+
 from skyledger.operators.cleaning import clean_flights
-from skyledger.sources.tables import read_raw
+from skyledger.session import lake_root
+from skyledger.sources.tables import read_raw, write_table
 
 
 def raw(spark: SparkSession, root: str, name: str, with_order: bool = False) -> DataFrame:
@@ -17,3 +20,20 @@ def cleaned(spark: SparkSession, root: str, keep_order: bool = True) -> DataFram
     return clean_flights(raw(spark, root, "flights", with_order=True),
                          raw(spark, root, "aircraft", with_order=True),
                          raw(spark, root, "weather_obs"), keep_order=keep_order)
+
+
+def root_tag(root: str) -> str:
+    """Short stable tag of an input folder, used to key published tables."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
+def published_cleaned(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned legs written once under the lake and read back.
+
+    For jobs that read the cleaned legs several times (feature table, graph,
+    forecast, closure, models): each consumer then scans only its columns from
+    Parquet instead of re-parsing and re-joining the raw feeds.
+    """
+    path = f"{lake_root(spark)}/cleaned_flights_work/{root_tag(root)}"
+    write_table(cleaned(spark, root, keep_order=True), path)
+    return spark.read.parquet(path)

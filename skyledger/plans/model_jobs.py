@@ -19,7 +19,7 @@ from skyledger.functions.sql import r as sql_round
 from skyledger.operators import explain, ml
 from skyledger.operators.cleaning import CLEAN_FLIGHTS_SQL
 from skyledger.plans.feature_jobs import feature_table, graph_metrics
-from skyledger.plans.inputs import cleaned, raw
+from skyledger.plans.inputs import cleaned, published_cleaned, raw
 from skyledger.session import lake_root
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,8 @@ log = logging.getLogger(__name__)
 
 def features(spark: SparkSession, root: str) -> DataFrame:
     """The feature table with graph centralities (and the table-order key)."""
-    return feature_table(cleaned(spark, root), graph_metrics(spark, root))
+    clean = published_cleaned(spark, root)
+    return feature_table(clean, graph_metrics(spark, root, clean))
 
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
