@@ -6,7 +6,7 @@ there are no Python UDFs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Accepted shapes of feed time and date text; anything else is treated as missing.
@@ -18,14 +18,27 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Session time zones in which parsing to an instant and back keeps every wall-clock value.
+_FIXED_UTC_ZONES = {"UTC", "Z", "GMT", "Etc/UTC", "Etc/GMT", "+00:00", "UTC+0", "GMT+0"}
+
+
+def _session_is_utc() -> bool:
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone", "") in _FIXED_UTC_ZONES
+
+
 def parse_timestamp(c) -> Column:
     """Parse 'YYYY-MM-DD HH:MM:SS' text into a zone-free timestamp.
 
     Text of any other shape, and impossible values such as Feb 30 or hour 24,
-    become null. Built from the date and time parts so the session time zone
-    never shifts the wall clock.
+    become null. In a UTC session the strict formatter parses directly (the
+    cast to zone-free time is exact there); in any other zone the value is
+    built from its date and time parts, so daylight-saving gaps never shift
+    the wall clock.
     """
     s = _col(c)
+    if _session_is_utc():
+        return F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
     return F.when(
         s.rlike(TIMESTAMP_PATTERN),
         F.try_make_timestamp_ntz(
@@ -41,9 +54,8 @@ def parse_timestamp(c) -> Column:
 
 
 def parse_date(c) -> Column:
-    """Parse 'YYYY-MM-DD' text into a date; other text becomes null."""
-    s = _col(c)
-    return F.when(s.rlike(DATE_PATTERN), F.try_to_date(s, "yyyy-MM-dd"))
+    """Parse 'YYYY-MM-DD' text into a date; other text becomes null (the formatter is strict)."""
+    return F.try_to_date(_col(c), "yyyy-MM-dd")
 
 
 def round_half_up(c, places: int) -> Column:

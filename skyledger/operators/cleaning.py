@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import parse_date, parse_timestamp
-from skyledger.sources.tables import ROW_ORDER
+from skyledger.sources.tables import ROW_ORDER, spread
 
 FLIGHT_TIME_COLUMNS = ["crs_dep_time", "crs_arr_time", "actual_dep_time", "actual_arr_time"]
 DELAY_COLUMNS = ["dep_delay_mins", "arr_delay_mins", "carrier_delay_mins", "weather_delay_mins",
@@ -149,7 +149,7 @@ def with_weather(flights: DataFrame, weather: DataFrame,
 def clean_flights(raw_flights: DataFrame, aircraft: DataFrame, weather: DataFrame,
                   keep_order: bool = True) -> DataFrame:
     """The 38-column cleaned flights table (plus ``_row_order`` when kept)."""
-    landed = land_flights(raw_flights)
+    landed = land_flights(spread(raw_flights))
     enriched = with_weather(with_aircraft(landed, aircraft), weather)
     keep = CLEANED_COLUMNS + ([ROW_ORDER] if keep_order and ROW_ORDER in landed.columns else [])
     return enriched.select(*keep)

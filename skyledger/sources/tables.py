@@ -112,6 +112,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer partitions than that.
+
+    A few large files (or one file with few row groups) give fewer scan tasks
+    than the cluster has cores; the per-row parsing and joins that follow would
+    then run on a few cores. A cluster-sized scan is returned unchanged.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def first_in_order(value: Column, order: Column | str = ROW_ORDER) -> Column:
     """Aggregate: the first non-null ``value`` by table order (null if none)."""
     order_col = F.col(order) if isinstance(order, str) else order

@@ -162,3 +162,21 @@ def test_trailing_rate_ignores_later_rows(spark):
     assert all(after[d] == v for d, v in before.items())
     assert before[dt.date(2024, 7, 1)] == 0.18
     assert before[dt.date(2024, 7, 3)] == pytest.approx(0.5)
+
+
+def test_time_parsing_is_zone_independent(spark):
+    from skyledger.functions.columns import parse_timestamp
+
+    texts = ["2024-03-10 02:30:00", "2024-11-03 01:30:00", "2024-02-30 10:00:00", "2024-01-05 24:00:00",
+             "2024-01-05 10:00:60", " 2024-01-05 10:00:00", "2024-1-05 10:00:00", "TBD", "", None,
+             "2024-07-01 23:59:59"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    utc = [r[0] for r in df.select(parse_timestamp("s")).collect()]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        local = [r[0] for r in df.select(parse_timestamp("s")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == local
+    assert utc[0] == dt.datetime(2024, 3, 10, 2, 30) and utc[-1] == dt.datetime(2024, 7, 1, 23, 59, 59)
+    assert all(v is None for v in utc[2:10])
