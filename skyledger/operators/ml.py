@@ -266,17 +266,40 @@ def chosen_cutoff(sweep_rows: list) -> float:
     return DEFAULT_CUTOFF
 
 
-def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
-    """FPR and TPR at each distinct score (all points kept).
+# Score ranges used to split running sums over distinct scores into independent windows.
+SCORE_RANGES = 1024
 
-    Scored rows are first counted per distinct score; cumulative counts from
-    the highest score down run over that histogram.
-    """
+
+def _score_histogram(scored: DataFrame, score: str, label: str) -> DataFrame:
+    """Positives and negatives per distinct score, with the score's range bucket."""
     hist = scored.groupBy(score).agg(count_if(F.col(label) == 1).alias("_p"),
                                      count_if(F.col(label) == 0).alias("_n"))
+    bucket = F.least(F.greatest(F.floor(F.col(score) * SCORE_RANGES), F.lit(-1)), F.lit(SCORE_RANGES))
+    return hist.withColumn("_bucket", bucket.cast("int"))
+
+
+def _cumulative_from_top(hist: DataFrame, score: str) -> DataFrame:
+    """Positives and negatives with a score at or above each distinct score.
+
+    Exact and distributed: totals per score range (at most SCORE_RANGES + 2
+    rows) give each range its offset, and the running sum inside a range is a
+    window partitioned by range.
+    """
+    ranges = hist.groupBy("_bucket").agg(F.sum("_p").alias("_bp"), F.sum("_n").alias("_bn"))
+    above = Window.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.select("_bucket", F.coalesce(F.sum("_bp").over(above), F.lit(0)).alias("_op"),
+                            F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_on"))
+    within = Window.partitionBy("_bucket").orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, 0)
+    return (hist.join(F.broadcast(offsets), "_bucket")
+            .withColumn("_cp", F.col("_op") + F.sum("_p").over(within))
+            .withColumn("_cn", F.col("_on") + F.sum("_n").over(within)))
+
+
+def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """FPR and TPR at each distinct score (all points kept)."""
+    hist = _score_histogram(scored, score, label)
     totals = hist.agg(F.sum("_p").alias("_tp"), F.sum("_n").alias("_tn"))
-    w = Window.orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, 0)
-    cum = hist.withColumn("_cp", F.sum("_p").over(w)).withColumn("_cn", F.sum("_n").over(w))
+    cum = _cumulative_from_top(hist, score)
     cum = cum.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
     return cum.select(F.col(score).cast("double").alias("threshold"),
                       F.try_divide(F.col("_cn").cast("double"), F.col("_tn")).alias("fpr"),
@@ -284,18 +307,14 @@ def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") ->
 
 
 def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
-    """Area under the ROC curve: P(random positive outscores a random negative), ties half.
-
-    Computed from the per-score histogram with one running sum.
-    """
-    hist = scored.groupBy(score).agg(count_if(F.col(label) == 1).alias("_p"),
-                                     count_if(F.col(label) == 0).alias("_n"))
-    w = Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    below = hist.withColumn("_nb", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return below.agg(
-        F.sum(F.col("_p") * (F.col("_nb") + 0.5 * F.col("_n"))).alias("_u"),
-        F.sum("_p").alias("_tp"), F.sum("_n").alias("_tn")).select(
-        F.when((F.col("_tp") > 0) & (F.col("_tn") > 0), F.col("_u") / (F.col("_tp") * F.col("_tn")))
+    """Area under the ROC curve: P(random positive outscores a random negative), ties half."""
+    cum = _cumulative_from_top(_score_histogram(scored, score, label), score)
+    # Negatives strictly below a score = all negatives - negatives at or above it.
+    agg = cum.agg(F.sum("_p").alias("_tp"), F.sum("_n").alias("_tn"),
+                  F.sum(F.col("_p") * (F.col("_cn") - 0.5 * F.col("_n"))).alias("_above"))
+    return agg.select(
+        F.when((F.col("_tp") > 0) & (F.col("_tn") > 0),
+               (F.col("_tp") * F.col("_tn") - F.col("_above")) / (F.col("_tp") * F.col("_tn")))
         .otherwise(0.5).alias("roc_auc"))
 
 
