@@ -188,16 +188,17 @@ def train_models(train: DataFrame, sizes: dict | None = None, seed: int = 42) ->
             s[f"{prefix}_depth"] = fitted
     forest = RandomForestClassifier(
         numTrees=s["forest_trees"], maxDepth=s["forest_depth"], minInstancesPerNode=s["forest_min_leaf"],
-        featureSubsetStrategy="sqrt", weightCol="weight", seed=seed, labelCol="label").fit(encoded)
+        featureSubsetStrategy="sqrt", weightCol="weight", seed=seed, labelCol="label")
     boosted_rows = encoded.withColumn("bweight", F.when(F.col("label") == 1.0, s["boost_positive_weight"])
                                       .otherwise(1.0))
     boosted = GBTClassifier(
         maxIter=s["boost_rounds"], maxDepth=s["boost_depth"], stepSize=s["boost_rate"],
         subsamplingRate=s["boost_subsample"], featureSubsetStrategy=str(s["boost_subsample"]),
-        weightCol="bweight", seed=seed, labelCol="label").fit(boosted_rows)
+        weightCol="bweight", seed=seed, labelCol="label")
     regressor = RandomForestRegressor(
         numTrees=s["regressor_trees"], maxDepth=s["regressor_depth"], minInstancesPerNode=s["regressor_min_leaf"],
-        featureSubsetStrategy="all", seed=seed, labelCol="minutes").fit(encoded)
+        featureSubsetStrategy="all", seed=seed, labelCol="minutes")
+    forest, boosted, regressor = forest.fit(encoded), boosted.fit(boosted_rows), regressor.fit(encoded)
     encoded.unpersist()
     return {"preprocessing": prep, "forest": forest, "boosted": boosted, "regressor": regressor,
             "feature_names": names, "cutoff": DEFAULT_CUTOFF}
