@@ -101,3 +101,16 @@ def test_degrees_balance(spark):
     df = edges_df(spark, random_graph(7))
     deg = graph.airport_degrees(df).collect()
     assert sum(r["inbound_flight_volume"] for r in deg) == sum(r["outbound_flight_volume"] for r in deg)
+
+
+@pytest.mark.parametrize("seed", [8, 9])
+@pytest.mark.parametrize("cost", ["flight_count", "unit"])
+def test_distributed_betweenness_matches_brute_force(spark, seed, cost):
+    edges = random_graph(seed, n=6, p=0.4) + [("N0", "N0", 3)]
+    df = edges_df(spark, edges)
+    # A zero broadcast bound forces the all-sources DataFrame method.
+    got = {r["airport_code"]: r["betweenness"]
+           for r in graph.betweenness(df, cost=cost, max_broadcast_edges=0).collect()}
+    want = brute_betweenness([e for e in edges if e[0] != e[1]], cost)
+    for v in want:
+        assert got[v] == pytest.approx(want[v], abs=1e-12)
