@@ -21,7 +21,7 @@ def land_raw_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
-    return landing.load_star_schema(spark, root)
+    return landing.load_star_schema(spark, root, f"{lake_root(spark)}/warehouse/{_tag(root)}")
 
 
 def export_bi_extracts(spark: SparkSession, root: str) -> DataFrame:
