@@ -167,6 +167,17 @@ def fit_forest_depth(trees: int, depth: int, rows: int, min_leaf: int, heap_byte
     return depth
 
 
+def split_stats_mb(heap_bytes: int | None, concurrent_tasks: int, cap: int = 256) -> int:
+    """Memory per task for split statistics while growing trees (MLlib's maxMemoryInMB).
+
+    On a cluster each executor has its own heap and the default (256 MB) fits;
+    when tasks share one heap (local mode) their statistics must fit together.
+    """
+    if not heap_bytes:
+        return cap
+    return int(max(16, min(cap, heap_bytes / (1 << 20) * 0.3 / max(1, concurrent_tasks))))
+
+
 def train_models(train: DataFrame, sizes: dict | None = None, seed: int = 42) -> dict:
     """Fit preprocessing, the forest and boosted classifiers and the delay regressor.
 
@@ -186,18 +197,20 @@ def train_models(train: DataFrame, sizes: dict | None = None, seed: int = 42) ->
             log.warning("%s depth lowered from %d to %d to fit a %d MB driver heap", prefix,
                         s[f"{prefix}_depth"], fitted, (heap or 0) // (1 << 20))
             s[f"{prefix}_depth"] = fitted
+    sc = train.sparkSession.sparkContext
+    stats_mb = split_stats_mb(heap if sc.master.startswith("local") else None, sc.defaultParallelism)
     forest = RandomForestClassifier(
         numTrees=s["forest_trees"], maxDepth=s["forest_depth"], minInstancesPerNode=s["forest_min_leaf"],
-        featureSubsetStrategy="sqrt", weightCol="weight", seed=seed, labelCol="label")
+        featureSubsetStrategy="sqrt", weightCol="weight", seed=seed, labelCol="label", maxMemoryInMB=stats_mb)
     boosted_rows = encoded.withColumn("bweight", F.when(F.col("label") == 1.0, s["boost_positive_weight"])
                                       .otherwise(1.0))
     boosted = GBTClassifier(
         maxIter=s["boost_rounds"], maxDepth=s["boost_depth"], stepSize=s["boost_rate"],
         subsamplingRate=s["boost_subsample"], featureSubsetStrategy=str(s["boost_subsample"]),
-        weightCol="bweight", seed=seed, labelCol="label")
+        weightCol="bweight", seed=seed, labelCol="label", maxMemoryInMB=stats_mb)
     regressor = RandomForestRegressor(
         numTrees=s["regressor_trees"], maxDepth=s["regressor_depth"], minInstancesPerNode=s["regressor_min_leaf"],
-        featureSubsetStrategy="all", seed=seed, labelCol="minutes")
+        featureSubsetStrategy="all", seed=seed, labelCol="minutes", maxMemoryInMB=stats_mb)
     forest, boosted, regressor = forest.fit(encoded), boosted.fit(boosted_rows), regressor.fit(encoded)
     encoded.unpersist()
     return {"preprocessing": prep, "forest": forest, "boosted": boosted, "regressor": regressor,
