@@ -11,7 +11,6 @@ airports per task over a size-checked broadcast of the edge list.
 from __future__ import annotations
 
 import heapq
-import math
 from fractions import Fraction
 import logging
 from collections.abc import Iterator
