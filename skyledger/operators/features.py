@@ -195,3 +195,99 @@ def turnaround_buffer(raw_flights: DataFrame, low: int = 15, high: int = 600) ->
     unkeyed = legs.filter(F.col("tail_number").isNull() | F.col("crs_dep_time").isNull()).select(
         "flight_id", "tail_number", "crs_dep_time", F.lit(high).alias("computed_buffer_mins"))
     return computed.unionByName(unkeyed)
+
+
+def _with_clean(body: str) -> str:
+    from skyledger.operators.cleaning import CLEAN_FLIGHTS_SQL
+    return "WITH " + CLEAN_FLIGHTS_SQL + body
+
+
+_HOLIDAY_LIST_SQL = ", ".join(f"DATE '{d}'" for d in DEFAULT_HOLIDAYS)
+_BAD_WEATHER_SQL = ("CASE WHEN wind_speed > 22 OR visibility < 2.5 OR precipitation > 0.2 OR weather_condition IN "
+                    "('Thunderstorm', 'Heavy Rain', 'Snowstorm', 'Fog') THEN 1 ELSE 0 END")
+
+# Reference SQL (DuckDB) of the per-leg and per-group feature queries.
+CALENDAR_FLAGS_SQL = _with_clean(f"""
+SELECT flight_id, flight_date, day_of_week, CASE WHEN day_of_week IN (5, 6) THEN 1 ELSE 0 END AS is_weekend,
+  CASE WHEN flight_date IN ({_HOLIDAY_LIST_SQL}) THEN 1 ELSE 0 END AS is_holiday
+FROM clean_flights
+""")
+
+ORIGIN_HOURLY_TRAFFIC_SQL = _with_clean("""
+SELECT origin_airport, flight_date, scheduled_dep_hour, count(*) AS origin_hourly_traffic FROM clean_flights
+WHERE origin_airport IS NOT NULL AND flight_date IS NOT NULL AND scheduled_dep_hour IS NOT NULL GROUP BY 1, 2, 3
+""")
+
+CARRIER_DELAY_RATE_SQL = _with_clean("""
+SELECT airline_code, count(*) FILTER (WHERE dep_delay_mins > 15)::DOUBLE / count(*) AS carrier_30day_delay_rate
+FROM clean_flights WHERE airline_code IS NOT NULL GROUP BY 1
+""")
+
+CARRIER_ROUTE_RISK_SQL = _with_clean("""
+SELECT airline_code, origin_airport, destination_airport,
+  count(*) FILTER (WHERE dep_delay_mins >= 15)::DOUBLE / count(*) AS carrier_route_historical_risk
+FROM clean_flights WHERE airline_code IS NOT NULL AND origin_airport IS NOT NULL
+  AND destination_airport IS NOT NULL GROUP BY 1, 2, 3
+""")
+
+WEATHER_FEATURES_SQL = _with_clean(f"""
+SELECT flight_id, weather_condition, temperature AS forecast_temp, wind_speed AS forecast_wind_speed,
+  visibility AS forecast_visibility, precipitation AS forecast_precip, {_BAD_WEATHER_SQL} AS is_bad_weather
+FROM clean_flights
+""")
+
+DELAY_TARGETS_SQL = _with_clean("""
+SELECT flight_id, arr_delay_mins, CASE WHEN arr_delay_mins >= 15 THEN 1 ELSE 0 END AS is_delayed_15m
+FROM clean_flights
+""")
+
+INTERACTION_FEATURES_SQL = _with_clean(f"""
+, t AS (SELECT origin_airport, flight_date, scheduled_dep_hour, count(*) AS n FROM clean_flights
+        WHERE origin_airport IS NOT NULL AND flight_date IS NOT NULL AND scheduled_dep_hour IS NOT NULL GROUP BY 1, 2, 3)
+SELECT c.flight_id,
+  CASE WHEN c.wind_speed + 1 <> 0 THEN c.turnaround_buffer_mins / (c.wind_speed + 1) END AS turnaround_wind_interaction,
+  t.n * ({_BAD_WEATHER_SQL.replace('wind_speed', 'c.wind_speed').replace('visibility', 'c.visibility').replace('precipitation', 'c.precipitation').replace('weather_condition', 'c.weather_condition')}) AS congestion_weather_index,
+  CASE WHEN c.scheduled_dep_hour BETWEEN 15 AND 19 THEN 1 ELSE 0 END AS is_peak_afternoon_bank
+FROM clean_flights c LEFT JOIN t ON t.origin_airport = c.origin_airport AND t.flight_date = c.flight_date
+  AND t.scheduled_dep_hour = c.scheduled_dep_hour
+""")
+
+_DAILY_CARRIER_SQL = """
+, d AS (SELECT airline_code, flight_date, count(*) AS n, count(*) FILTER (WHERE dep_delay_mins > 15) AS late
+        FROM clean_flights WHERE airline_code IS NOT NULL AND flight_date IS NOT NULL GROUP BY 1, 2),
+tr AS (SELECT a.airline_code, a.flight_date,
+  coalesce((SELECT sum(b.late)::DOUBLE / sum(b.n) FROM d b WHERE b.airline_code = a.airline_code
+            AND b.flight_date BETWEEN a.flight_date - 30 AND a.flight_date - 1), 0.18) AS trailing_rate FROM d a)
+"""
+
+TRAILING_CARRIER_RATE_SQL = _with_clean(_DAILY_CARRIER_SQL + "SELECT airline_code, flight_date, trailing_rate FROM tr")
+
+PRIOR_ROUTE_RISK_SQL = _with_clean(_DAILY_CARRIER_SQL + """
+, r AS (SELECT airline_code, origin_airport, destination_airport, flight_date, count(*) AS n,
+        count(*) FILTER (WHERE dep_delay_mins >= 15) AS late FROM clean_flights
+        WHERE airline_code IS NOT NULL AND origin_airport IS NOT NULL AND destination_airport IS NOT NULL
+          AND flight_date IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT a.airline_code, a.origin_airport, a.destination_airport, a.flight_date,
+  coalesce((SELECT sum(b.late)::DOUBLE / sum(b.n) FROM r b WHERE b.airline_code = a.airline_code
+            AND b.origin_airport = a.origin_airport AND b.destination_airport = a.destination_airport
+            AND b.flight_date < a.flight_date),
+           (SELECT trailing_rate FROM tr WHERE tr.airline_code = a.airline_code AND tr.flight_date = a.flight_date),
+           0.18) AS prior_risk
+FROM r a
+""")
+
+TURNAROUND_BUFFER_SQL = """
+WITH p AS (
+  SELECT flight_id, tail_number,
+    CASE WHEN regexp_full_match(crs_dep_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(crs_dep_time, '%Y-%m-%d %H:%M:%S') END AS dep,
+    CASE WHEN regexp_full_match(actual_arr_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(actual_arr_time, '%Y-%m-%d %H:%M:%S') END AS arr
+  FROM flights)
+SELECT flight_id, tail_number, dep AS crs_dep_time,
+  CASE WHEN prev IS NULL THEN 600
+       ELSE CAST(least(600, greatest(15, floor(date_diff('second', prev, dep) / 60.0))) AS INTEGER) END
+    AS computed_buffer_mins
+FROM (SELECT a.*, (SELECT max(b.arr) FROM p b WHERE b.tail_number = a.tail_number AND b.dep < a.dep) AS prev
+      FROM p a)
+"""

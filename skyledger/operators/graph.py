@@ -462,3 +462,46 @@ def hub_of(cleaned: DataFrame) -> str | None:
     return row["origin_airport"] if row else None
 
 
+
+
+def _clean_sql(body: str) -> str:
+    from skyledger.operators.cleaning import CLEAN_FLIGHTS_SQL
+    return "WITH " + CLEAN_FLIGHTS_SQL + body
+
+
+# Reference SQL (DuckDB) of the edge table and of the closure queries at the busiest origin.
+ROUTE_EDGES_SQL = _clean_sql("""
+SELECT origin_airport, destination_airport, count(*) AS flight_count, avg(arr_delay_mins) AS avg_delay,
+  arg_min(distance_miles, _row_order) FILTER (WHERE distance_miles IS NOT NULL) AS distance
+FROM clean_flights GROUP BY 1, 2
+""")
+
+_CLOSURE_SQL = """
+, hub AS (SELECT origin_airport AS h FROM clean_flights GROUP BY 1 ORDER BY count(*) DESC, origin_airport LIMIT 1),
+win AS (SELECT * FROM clean_flights WHERE month = 7 OR NOT EXISTS (SELECT 1 FROM clean_flights WHERE month = 7)),
+direct AS (SELECT win.* FROM win, hub WHERE (origin_airport = h OR destination_airport = h)
+           AND scheduled_dep_hour >= 14 AND scheduled_dep_hour < 18)
+"""
+
+CLOSURE_IMPACT_SQL = _clean_sql(_CLOSURE_SQL + """
+, sec AS (SELECT win.* FROM win, hub WHERE scheduled_dep_hour >= 18 AND origin_airport <> h
+          AND destination_airport <> h
+          AND tail_number IN (SELECT tail_number FROM direct WHERE tail_number IS NOT NULL)),
+c AS (SELECT (SELECT count(*) FROM direct) AS d, (SELECT count(DISTINCT tail_number) FROM direct) AS t,
+      (SELECT count(*) FROM sec) AS s)
+SELECT h AS closed_hub, 4 AS closure_duration_hours, 30 AS simulation_window_days,
+  d AS direct_disrupted_flights, t AS disrupted_aircraft_tails, s AS secondary_cascading_flights,
+  d + s AS total_network_flights_impacted, d * 118 AS direct_lost_minutes, s * 54 AS cascading_lost_minutes,
+  d * 118 + s * 54 AS total_system_lost_minutes,
+  round(CAST((d + s)::DOUBLE / greatest(d, 1) AS DECIMAL(38, 9)), 2)::DOUBLE AS cascade_multiplier
+FROM hub, c
+""")
+
+SAME_DAY_CASCADE_SQL = _clean_sql(_CLOSURE_SQL + """
+SELECT flight_id, flight_date, tail_number, origin_airport, destination_airport, scheduled_dep_hour,
+  'direct' AS impact FROM direct
+UNION ALL
+SELECT w.flight_id, w.flight_date, w.tail_number, w.origin_airport, w.destination_airport, w.scheduled_dep_hour,
+  'secondary' FROM win w, hub WHERE w.scheduled_dep_hour >= 18 AND w.origin_airport <> h AND w.destination_airport <> h
+  AND EXISTS (SELECT 1 FROM direct x WHERE x.tail_number = w.tail_number AND x.flight_date = w.flight_date)
+""")

@@ -526,3 +526,26 @@ def sample_rows(df: DataFrame, n: int = 2000, seed: int = 42, order_col: str | N
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
     picked = df.withColumn("_h", h).orderBy("_h", *cols).limit(n)
     return picked.withColumnRenamed("_h", order_col) if order_col else picked.drop("_h")
+
+
+def _clean_sql(body: str) -> str:
+    from skyledger.operators.cleaning import CLEAN_FLIGHTS_SQL
+    return "WITH " + CLEAN_FLIGHTS_SQL + body
+
+
+# Reference SQL (DuckDB) of the scaler statistics and the one-hot vocabulary over flown legs.
+STANDARDIZE_SQL = _clean_sql("\n" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, avg({c}) AS mean, "
+    f"CASE WHEN coalesce(stddev_pop({c}), 0) = 0 THEN 1.0 ELSE stddev_pop({c}) END AS scale "
+    f"FROM clean_flights WHERE cancelled_flag = 0" for c in SCALED_CLEAN_COLUMNS))
+
+ONE_HOT_LEVELS_SQL = _clean_sql("""
+, lv AS (SELECT DISTINCT 'airline_code' AS column_name, airline_code AS level FROM clean_flights
+         WHERE cancelled_flag = 0 AND airline_code IS NOT NULL
+         UNION SELECT DISTINCT 'origin_airport', origin_airport FROM clean_flights
+         WHERE cancelled_flag = 0 AND origin_airport IS NOT NULL
+         UNION SELECT DISTINCT 'destination_airport', destination_airport FROM clean_flights
+         WHERE cancelled_flag = 0 AND destination_airport IS NOT NULL)
+SELECT column_name, level, CAST(row_number() OVER (PARTITION BY column_name ORDER BY level) - 1 AS INTEGER) AS position,
+  column_name || '_' || level AS feature_name FROM lv
+""")

@@ -94,3 +94,13 @@ def stream_airline_ontime(spark: SparkSession, feed_root: str, airlines: DataFra
         "airline_code", "airline_name", F.col("total_flights").cast("long"), F.col("ontime_flights").cast("long"),
         round_half_up(pct(F.col("ontime_flights"), F.col("total_flights")), 2).alias("ontime_pct"),
         round_half_up(F.try_divide(F.col("arr_sum").cast("double"), F.col("arr_n")), 2).alias("avg_arrival_delay"))
+
+
+# Reference SQL (DuckDB): the batch count the streamed hourly traffic must equal.
+STREAM_ORIGIN_HOURLY_TRAFFIC_SQL = """
+WITH p AS (SELECT origin_airport,
+  CASE WHEN regexp_full_match(crs_dep_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+       THEN try_strptime(crs_dep_time, '%Y-%m-%d %H:%M:%S') END AS t FROM flights)
+SELECT origin_airport, CAST(t AS DATE) AS dep_date, CAST(hour(t) AS INTEGER) AS dep_hour, count(*) AS departures
+FROM p WHERE t IS NOT NULL GROUP BY 1, 2, 3
+"""
