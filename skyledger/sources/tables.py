@@ -119,9 +119,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     than the cluster has cores; the per-row parsing and joins that follow would
     then run on a few cores. A cluster-sized scan is returned unchanged.
     """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return df
+    return df.repartition(want) if have < want else df
 
 
 def first_in_order(value: Column, order: Column | str = ROW_ORDER) -> Column:
