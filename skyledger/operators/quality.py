@@ -323,3 +323,31 @@ EXACT_DISTINCT_TAILS_SQL = """
 SELECT origin_airport, count(*) AS legs, count(DISTINCT tail_number) AS distinct_tails
 FROM flights GROUP BY origin_airport
 """
+
+
+def validate_cleaned_flights_sql(limit: float = NULL_RATIO_LIMIT) -> str:
+    """Reference SQL (DuckDB) of ``validate_cleaned_flights`` over the raw tables by name."""
+    from skyledger.operators.cleaning import CLEAN_FLIGHTS_SQL, CLEANED_COLUMNS
+
+    doubles = {"temperature", "wind_speed", "visibility", "precipitation"}
+    rules = {"distance_miles": "distance_miles >= 0", "month": "month BETWEEN 1 AND 12",
+             "day_of_week": "day_of_week BETWEEN 0 AND 6", "scheduled_dep_hour": "scheduled_dep_hour BETWEEN 0 AND 23"}
+    counts = [f"count(*) FILTER (WHERE {c} IS NULL{f' OR isnan({c})' if c in doubles else ''}) AS m{i}"
+              for i, c in enumerate(CLEANED_COLUMNS)]
+    counts += [f"count(*) FILTER (WHERE NOT coalesce({rule}, false)) AS d_{c}" for c, rule in rules.items()]
+    counts.append("count(DISTINCT flight_id) + max(CASE WHEN flight_id IS NULL THEN 1 ELSE 0 END) AS dist")
+    rows = [f"SELECT 'null_rate' AS check_name, '{c}' AS column_name, m{i}::BIGINT AS violations, "
+            f"m{i}::DOUBLE / NULLIF(n, 0) AS ratio, false AS blocking, "
+            f"coalesce(m{i}::DOUBLE / NULLIF(n, 0) <= {limit}, true) AS passed FROM s"
+            for i, c in enumerate(CLEANED_COLUMNS)]
+    rows += [f"SELECT 'domain', '{c}', d_{c}::BIGINT, d_{c}::DOUBLE / NULLIF(n, 0), true, d_{c} = 0 FROM s"
+             for c in rules]
+    pk = "(n - coalesce(dist, 0))"
+    rows.append(f"SELECT 'primary_key', 'flight_id', {pk}::BIGINT, {pk}::DOUBLE / NULLIF(n, 0), true, {pk} = 0 FROM s")
+    failed = " + ".join([f"CASE WHEN d_{c} > 0 THEN 1 ELSE 0 END" for c in rules] + [f"CASE WHEN {pk} > 0 THEN 1 ELSE 0 END"])
+    rows.append(f"SELECT 'gate', NULL, ({failed})::BIGINT, NULL::DOUBLE, true, ({failed}) = 0 FROM s")
+    return ("WITH " + CLEAN_FLIGHTS_SQL + ", s AS (SELECT count(*) AS n, " + ", ".join(counts)
+            + " FROM clean_flights)\n" + "\nUNION ALL ".join(rows))
+
+
+VALIDATE_CLEANED_FLIGHTS_SQL = validate_cleaned_flights_sql()
