@@ -90,8 +90,8 @@ class FactorisationMachine:
         size = BUCKETS + N_STATISTICS
         model = cls(0.0, np.zeros(size), rng.normal(0, 0.02, (size, RANK)), np.zeros(N_STATISTICS), np.ones(N_STATISTICS))
         share = float(labels.mean()) if len(labels) else 0.5
-        if not 0 < share < 1:
-            model.vectors[:] = 0
+        if not len(labels) or not 0 < share < 1:
+            model.vectors[:] = 0  # the statistics have no weight, so their scale does not matter
             model.bias = float(np.log((share + 1e-9) / (1 - share + 1e-9)))
             return model
         model.bias = float(np.log(share / (1 - share)))

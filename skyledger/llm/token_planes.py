@@ -95,7 +95,7 @@ class WordEncoder:
         """Ids of a text as little-endian unsigned 32-bit integers."""
         text = text or ""
         if any(c in text for c in NOT_SPLITTING):
-            return np.array(self._ids(text), "<u4").tobytes()
+            return self._whole(text)
         words = text.split()
         try:
             return b"".join([self.words[w] for w in words])
