@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import count_if, parse_timestamp
+from skyledger.sources.tables import small_side
 
 # Public holidays of 2024 used when no holiday list is given.
 DEFAULT_HOLIDAYS = ["2024-01-01", "2024-01-15", "2024-02-19", "2024-05-27", "2024-06-19",
@@ -59,9 +60,9 @@ def carrier_delay_rate(cleaned: DataFrame) -> DataFrame:
             .agg((count_if(F.col("dep_delay_mins") > 15) / F.count(F.lit(1))).alias("carrier_30day_delay_rate")))
 
 
-def with_carrier_delay_rate(cleaned: DataFrame, default: float = DEFAULT_CARRIER_RATE) -> DataFrame:
-    rates = carrier_delay_rate(cleaned)
-    return (cleaned.join(rates, "airline_code", "left")
+def with_carrier_delay_rate(legs: DataFrame, cleaned: DataFrame, default: float = DEFAULT_CARRIER_RATE) -> DataFrame:
+    """Add the airline's rate over ``cleaned``; one row for each airline, so the legs stay where they are."""
+    return (legs.join(small_side(carrier_delay_rate(cleaned)), "airline_code", "left")
             .withColumn("carrier_30day_delay_rate", F.coalesce("carrier_30day_delay_rate", F.lit(default))))
 
 

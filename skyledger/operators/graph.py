@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from skyledger.functions.columns import round_half_up
 from skyledger.session import ensure_checkpoint_dir
-from skyledger.sources.tables import ROW_ORDER, first_in_order
+from skyledger.sources.tables import ROW_ORDER, first_in_order, small_side
 
 log = logging.getLogger(__name__)
 
@@ -349,8 +349,9 @@ def with_centrality(pairs: DataFrame, metrics: DataFrame, betweenness_default: f
     """Centralities of both ends of each (origin, destination) row, plus the route index.
 
     The metrics table has one row per airport, so it is joined twice (as the
-    origin and as the destination); adaptive execution broadcasts it when small.
+    origin and as the destination), computed once and broadcast when small.
     """
+    metrics = small_side(metrics)
     o = metrics.select(F.col("airport_code").alias("origin_airport"),
                        F.col("betweenness_centrality").alias("_ob"), F.col("pagerank").alias("_op"),
                        F.col("total_node_degree").alias("_od"))

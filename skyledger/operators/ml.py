@@ -10,8 +10,10 @@ assembled into one vector. Metrics are single aggregates over scored rows.
 from __future__ import annotations
 
 import json
-import logging
+import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassificationModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -23,8 +25,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import count_if, round_half_up
 
-log = logging.getLogger(__name__)
-
 NUMERIC_FEATURES = [
     "month", "day_of_week", "scheduled_dep_hour", "is_holiday", "is_weekend", "distance_miles",
     "aircraft_age", "turnaround_buffer_mins", "origin_hourly_traffic", "carrier_30day_delay_rate",
@@ -137,105 +137,82 @@ DEFAULT_SIZES = {
     "boost_rounds": 200, "boost_depth": 7, "boost_rate": 0.06, "boost_subsample": 0.85,
     "boost_positive_weight": 2.0,
     "regressor_trees": 100, "regressor_depth": 14, "regressor_min_leaf": 3,
+    "split_stats_mb": 32,  # memory of one task for split statistics
 }
+# Encoded training rows in each partition: growing trees takes thousands of short passes over them.
+ROWS_PER_PARTITION = 25_000
+MODELS = ("forest", "boosted", "regressor")
 
 
-# Driver-side bytes per tree node while a forest is grown and held, and the share
-# of the driver heap the forests may take.
-NODE_BYTES = 400
-FOREST_HEAP_SHARE = 0.25
-
-
-def _driver_heap_bytes(spark: SparkSession) -> int | None:
-    try:
-        return int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory())
-    except Exception:
-        return None
-
-
-def fit_forest_depth(trees: int, depth: int, rows: int, min_leaf: int, heap_bytes: int | None) -> int:
-    """Largest depth <= ``depth`` whose trees fit the driver's share of the heap.
-
-    A tree of depth d has at most min(2^(d+1), 2 rows / min_leaf) nodes, and the
-    driver holds every node of every tree.
-    """
-    if not heap_bytes:
-        return depth
-    budget = heap_bytes * FOREST_HEAP_SHARE / NODE_BYTES
-    while depth > 4 and trees * min(2 ** (depth + 1), 2 * rows / max(1, min_leaf)) > budget:
-        depth -= 1
-    return depth
-
-
-def split_stats_mb(heap_bytes: int | None, concurrent_tasks: int, cap: int = 256) -> int:
-    """Memory per task for split statistics while growing trees (MLlib's maxMemoryInMB).
-
-    On a cluster each executor has its own heap and the default (256 MB) fits;
-    when tasks share one heap (local mode) their statistics must fit together.
-    """
-    if not heap_bytes:
-        return cap
-    return int(max(16, min(cap, heap_bytes / (1 << 20) * 0.3 / max(1, concurrent_tasks))))
-
-
-def train_models(train: DataFrame, sizes: dict | None = None, seed: int = 42) -> dict:
-    """Fit preprocessing, the forest and boosted classifiers and the delay regressor.
+def train_models(train: DataFrame, sizes: dict | None = None, seed: int = 42,
+                 models: tuple[str, ...] = MODELS) -> dict:
+    """Fit preprocessing and the models asked for: forest and boosted classifiers, delay regressor.
 
-    Forest depths are lowered (with a warning) when the trees would not fit the
-    driver's heap, which holds every node of a random forest.
+    The sizes alone decide the models. The driver holds every node of a forest,
+    so its heap must suit them.
     """
     s = dict(DEFAULT_SIZES, **(sizes or {}))
     prep, names = preprocessing(train)
     encoded = class_weights(prep.transform(train), "is_delayed_15m").select(
         "features", F.col("is_delayed_15m").cast("double").alias("label"), "weight",
-        F.col("arr_delay_mins").cast("double").alias("minutes")).cache()
-    rows = encoded.count()
-    heap = _driver_heap_bytes(train.sparkSession)
-    for prefix in ("forest", "regressor"):
-        fitted = fit_forest_depth(s[f"{prefix}_trees"], s[f"{prefix}_depth"], rows, s[f"{prefix}_min_leaf"], heap)
-        if fitted < s[f"{prefix}_depth"]:
-            log.warning("%s depth lowered from %d to %d to fit a %d MB driver heap", prefix,
-                        s[f"{prefix}_depth"], fitted, (heap or 0) // (1 << 20))
-            s[f"{prefix}_depth"] = fitted
-    sc = train.sparkSession.sparkContext
-    stats_mb = split_stats_mb(heap if sc.master.startswith("local") else None, sc.defaultParallelism)
-    forest = RandomForestClassifier(
-        numTrees=s["forest_trees"], maxDepth=s["forest_depth"], minInstancesPerNode=s["forest_min_leaf"],
-        featureSubsetStrategy="sqrt", weightCol="weight", seed=seed, labelCol="label", maxMemoryInMB=stats_mb)
-    boosted_rows = encoded.withColumn("bweight", F.when(F.col("label") == 1.0, s["boost_positive_weight"])
-                                      .otherwise(1.0))
-    boosted = GBTClassifier(
-        maxIter=s["boost_rounds"], maxDepth=s["boost_depth"], stepSize=s["boost_rate"],
-        subsamplingRate=s["boost_subsample"], featureSubsetStrategy=str(s["boost_subsample"]),
-        weightCol="bweight", seed=seed, labelCol="label", maxMemoryInMB=stats_mb)
-    regressor = RandomForestRegressor(
-        numTrees=s["regressor_trees"], maxDepth=s["regressor_depth"], minInstancesPerNode=s["regressor_min_leaf"],
-        featureSubsetStrategy="all", seed=seed, labelCol="minutes", maxMemoryInMB=stats_mb)
-    forest, boosted, regressor = forest.fit(encoded), boosted.fit(boosted_rows), regressor.fit(encoded)
+        F.col("arr_delay_mins").cast("double").alias("minutes"))
+    encoded = encoded.repartition(train.count() // ROWS_PER_PARTITION + 1).cache()
+    bundle = {"preprocessing": prep, "feature_names": names, "cutoff": DEFAULT_CUTOFF}
+    if "forest" in models:
+        bundle["forest"] = RandomForestClassifier(
+            numTrees=s["forest_trees"], maxDepth=s["forest_depth"], minInstancesPerNode=s["forest_min_leaf"],
+            featureSubsetStrategy="sqrt", weightCol="weight", seed=seed, labelCol="label",
+            maxMemoryInMB=s["split_stats_mb"]).fit(encoded)
+    if "boosted" in models:
+        weight = F.when(F.col("label") == 1.0, s["boost_positive_weight"]).otherwise(1.0)
+        bundle["boosted"] = GBTClassifier(
+            maxIter=s["boost_rounds"], maxDepth=s["boost_depth"], stepSize=s["boost_rate"],
+            subsamplingRate=s["boost_subsample"], featureSubsetStrategy=str(s["boost_subsample"]),
+            weightCol="bweight", seed=seed, labelCol="label",
+            maxMemoryInMB=s["split_stats_mb"]).fit(encoded.withColumn("bweight", weight))
+    if "regressor" in models:
+        bundle["regressor"] = RandomForestRegressor(
+            numTrees=s["regressor_trees"], maxDepth=s["regressor_depth"], minInstancesPerNode=s["regressor_min_leaf"],
+            featureSubsetStrategy="all", seed=seed, labelCol="minutes", maxMemoryInMB=s["split_stats_mb"]).fit(encoded)
     encoded.unpersist()
-    return {"preprocessing": prep, "forest": forest, "boosted": boosted, "regressor": regressor,
-            "feature_names": names, "cutoff": DEFAULT_CUTOFF}
+    return bundle
+
 
+LOADERS = {"preprocessing": PipelineModel, "forest": RandomForestClassificationModel,
+           "boosted": GBTClassificationModel, "regressor": RandomForestRegressionModel}
 
-def save_bundle(bundle: dict, path: str) -> None:
-    """Persist models, encoded feature names and cutoff under ``path`` (overwrite)."""
-    for key in ("preprocessing", "forest", "boosted", "regressor"):
-        if bundle.get(key) is not None:
-            bundle[key].write().overwrite().save(f"{path}/{key}")
+
+def save_bundle(bundle: dict, path: str) -> str:
+    """Save models, encoded feature names and cutoff as a new version under ``path``, which is returned.
+
+    The description is written last, so a version counts only when it is complete.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    parts = [key for key in LOADERS if bundle.get(key) is not None]
+    for key in parts:
+        bundle[key].write().save(f"{path}/{version}/{key}")
     spark = SparkSession.getActiveSession()
-    meta = json.dumps({"feature_names": bundle["feature_names"], "cutoff": bundle["cutoff"]})
-    spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
-
-
-def load_bundle(spark: SparkSession, path: str) -> dict:
-    """Load what ``save_bundle`` wrote; a missing cutoff defaults to 0.50."""
-    meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-    loaders = {"preprocessing": PipelineModel, "forest": RandomForestClassificationModel,
-               "boosted": GBTClassificationModel, "regressor": RandomForestRegressionModel}
-    bundle = {k: cls.load(f"{path}/{k}") for k, cls in loaders.items()}
-    bundle["feature_names"] = meta["feature_names"]
-    bundle["cutoff"] = meta.get("cutoff", DEFAULT_CUTOFF) or DEFAULT_CUTOFF
-    return bundle
+    meta = json.dumps({"version": version, "parts": parts, "feature_names": bundle["feature_names"],
+                       "cutoff": bundle["cutoff"]})
+    spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.text(f"{path}/{version}/meta")
+    return f"{path}/{version}"
+
+
+def load_bundle(spark: SparkSession, path: str, models: tuple[str, ...] = MODELS) -> dict | None:
+    """Load the newest complete version that has all of ``models``; None if there is none."""
+    try:
+        rows = spark.read.text(f"{path}/*/meta").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    found = [m for m in map(json.loads, (r[0] for r in rows)) if set(models) <= set(m["parts"])]
+    if not found:
+        return None
+    meta = max(found, key=lambda m: m["version"])
+    where = f"{path}/{meta['version']}"
+    bundle = {k: LOADERS[k].load(f"{where}/{k}") for k in ("preprocessing", *models)}
+    return bundle | {"feature_names": meta["feature_names"], "cutoff": meta["cutoff"] or DEFAULT_CUTOFF, "path": where}
 
 
 def positive_probability(model, encoded: DataFrame, out: str = "p") -> DataFrame:

@@ -116,9 +116,9 @@ def validate_cleaned_flights(cleaned: DataFrame, limit: float = NULL_RATIO_LIMIT
                              key: str = "flight_id") -> DataFrame:
     """Quality gate over the cleaned table, as one row per check plus the verdict.
 
-    Null-rate checks only warn; domain and primary-key checks block. All
-    counts come from a single aggregate (the distinct key count is the one
-    extra shuffle, on the key).
+    Null-rate checks only warn; domain and primary-key checks block. The
+    counters come from one aggregate and the distinct keys from another over
+    the key alone, so that only keys are shuffled.
     """
     if key not in cleaned.columns:
         raise ValueError(f"primary key column {key!r} is missing")
@@ -129,7 +129,9 @@ def validate_cleaned_flights(cleaned: DataFrame, limit: float = NULL_RATIO_LIMIT
                for c, rule in CLEANED_DOMAIN_RULES.items()]
     distinct = (F.count_distinct(F.col(key))
                 + F.max(F.col(key).isNull().cast("int"))).alias("_distinct")
-    agg = cleaned.agg(n, *nulls, *domains, distinct)
+    one = F.lit(1).alias("_one")
+    agg = (cleaned.agg(n, *nulls, *domains).withColumn("_one", one)
+           .join(F.broadcast(cleaned.select(key).agg(distinct).withColumn("_one", one)), "_one"))  # one row each
     pk_violations = F.col("_n") - F.coalesce(F.col("_distinct"), F.lit(0))
     blocking_failed = sum((F.col(f"_d_{c}") > 0).cast("long") for c in CLEANED_DOMAIN_RULES) \
         + (pk_violations > 0).cast("long")

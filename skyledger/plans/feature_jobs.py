@@ -9,9 +9,7 @@ from skyledger.operators import features as fe
 from skyledger.operators import graph as gr
 from skyledger.operators import timeseries as tsr
 from skyledger.operators.cleaning import CLEANED_COLUMNS
-from skyledger.plans.inputs import cleaned, published_cleaned, raw
-from skyledger.session import lake_root
-from skyledger.sources.tables import write_table
+from skyledger.plans.inputs import cleaned, publish, published_cleaned, raw
 
 # The 20 columns the feature table adds to the 38 cleaned columns.
 FEATURE_COLUMNS = [
@@ -27,7 +25,7 @@ def feature_table(clean: DataFrame, metrics: DataFrame | None, holidays: list[st
     """The 58-column pre-flight feature table (plus the table-order key when present)."""
     legs = fe.calendar_flags(clean, holidays)
     legs = fe.with_origin_hourly_traffic(legs)
-    legs = fe.with_carrier_delay_rate(legs)
+    legs = fe.with_carrier_delay_rate(legs, clean)
     legs = fe.weather_features(legs)
     legs = fe.interaction_features(legs)
     legs = fe.with_carrier_route_risk(legs, clean)
@@ -109,11 +107,9 @@ def betweenness(spark: SparkSession, root: str, cost: str = "flight_count") -> D
     return gr.betweenness(gr.route_edges(cleaned(spark, root)), cost=cost)
 
 
-def airport_graph_metrics(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Compute the per-airport graph metrics and publish them (replacing earlier output)."""
-    path = f"{out_root or lake_root(spark)}/airport_graph_metrics"
-    write_table(graph_metrics(spark, root), path)
-    return spark.read.parquet(path).orderBy(F.desc("pagerank"), "airport_code")
+def airport_graph_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Compute the per-airport graph metrics and publish them."""
+    return publish(graph_metrics(spark, root), root, "airport_graph_metrics").orderBy(F.desc("pagerank"), "airport_code")
 
 
 def with_centrality(spark: SparkSession, root: str) -> DataFrame:
@@ -155,11 +151,9 @@ def hub_forecast(spark: SparkSession, root: str) -> DataFrame:
     return tsr.forecast_hubs(daily, last)
 
 
-def forecast_hub_capacity(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def forecast_hub_capacity(spark: SparkSession, root: str) -> DataFrame:
     """Fit per-hub models, forecast 14 days and publish the forecast table."""
-    path = f"{out_root or lake_root(spark)}/hub_capacity_forecast"
-    write_table(hub_forecast(spark, root), path)
-    return spark.read.parquet(path)
+    return publish(hub_forecast(spark, root), root, "hub_capacity_forecast")
 
 
 def hub_forecast_summary(spark: SparkSession, root: str, hub: str | None = None,

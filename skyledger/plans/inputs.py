@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import hashlib
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.cleaning import clean_flights
 from skyledger.session import lake_root
@@ -27,6 +29,18 @@ def root_tag(root: str) -> str:
     return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
 
 
+def publish(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write a table made from the input ``root`` to a new version under the lake, and read it back.
+
+    Versions lie under ``<lake>/<name>/<tag of root>/`` and sort by time. None is
+    ever written again, so whoever still reads an earlier one is not disturbed.
+    """
+    spark = df.sparkSession
+    version = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    path = write_table(df, f"{lake_root(spark)}/{name}/{root_tag(root)}/{version}")
+    return spark.read.parquet(path)
+
+
 def published_cleaned(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned legs written once under the lake and read back.
 
@@ -34,6 +48,4 @@ def published_cleaned(spark: SparkSession, root: str) -> DataFrame:
     forecast, closure, models): each consumer then scans only its columns from
     Parquet instead of re-parsing and re-joining the raw feeds.
     """
-    path = f"{lake_root(spark)}/cleaned_flights_work/{root_tag(root)}"
-    write_table(cleaned(spark, root, keep_order=True), path)
-    return spark.read.parquet(path)
+    return publish(cleaned(spark, root, keep_order=True), root, "cleaned_flights_work")

@@ -17,7 +17,7 @@ def _tag(root: str) -> str:
 
 
 def land_raw_files(spark: SparkSession, root: str) -> DataFrame:
-    return landing.land_raw_files(spark, root, f"{lake_root(spark)}/raw")
+    return landing.land_raw_files(spark, root, f"{lake_root(spark)}/raw/{_tag(root)}")
 
 
 def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
@@ -26,7 +26,7 @@ def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
 
 def export_bi_extracts(spark: SparkSession, root: str) -> DataFrame:
     return extracts.export_bi_extracts(spark, cleaned(spark, root), raw(spark, root, "airlines"),
-                                       f"{lake_root(spark)}/bi")
+                                       f"{lake_root(spark)}/bi/{_tag(root)}")
 
 
 def _stream_paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:

@@ -19,7 +19,7 @@ from skyledger.functions.sql import r as sql_round
 from skyledger.operators import explain, ml
 from skyledger.operators.cleaning import CLEAN_FLIGHTS_SQL
 from skyledger.plans.feature_jobs import feature_table, graph_metrics
-from skyledger.plans.inputs import cleaned, published_cleaned, raw
+from skyledger.plans.inputs import cleaned, publish, published_cleaned, raw
 from skyledger.session import lake_root
 
 log = logging.getLogger(__name__)
@@ -207,8 +207,7 @@ def train_delay_models(spark: SparkSession, root: str, sizes: dict | None = None
     encoded = bundle["preprocessing"].transform(test).select(
         "features", F.col("is_delayed_15m").alias("label"), F.col("arr_delay_mins").alias("y"))
     scored = ml.positive_probability(bundle["forest"], encoded, "score").cache()
-    bundle["cutoff"] = ml.chosen_cutoff(ml.threshold_sweep(scored.withColumn(
-        "score", F.round("score", 2))).collect())
+    bundle["cutoff"] = ml.chosen_cutoff(ml.threshold_sweep(scored).collect())
     ml.save_bundle(bundle, _model_path(spark, root))
     n_train = train.count()
     summary = []
@@ -225,20 +224,28 @@ def train_delay_models(spark: SparkSession, root: str, sizes: dict | None = None
                                           "test_roc_auc double, test_mae double")
 
 
-def bundle(spark: SparkSession, root: str, sizes: dict | None = None) -> dict:
-    """The saved model bundle for ``root``, trained first when absent."""
+def bundle(spark: SparkSession, root: str, *models: str) -> dict:
+    """The newest saved bundle for ``root`` that has the models asked for, trained first when there is none.
+
+    The boosted classifier is trained alone when it alone is wanted; the others are tuned and saved together.
+    """
     path = _model_path(spark, root)
-    try:
-        return ml.load_bundle(spark, path)
-    except Exception as missing:
-        log.info("no saved models at %s (%s); training", path, type(missing).__name__)
-        train_delay_models(spark, root, sizes)
-        return ml.load_bundle(spark, path)
+    found = ml.load_bundle(spark, path, models)
+    if found is None:
+        log.info("no saved models at %s; training", path)
+        if models == ("boosted",):
+            split = ml.stratified_split(features(spark, root).filter(F.col("cancelled_flag") == 0))
+            train = split.filter(F.col("split") == "train").select(*ml.TRAINING_COLUMNS)
+            ml.save_bundle(ml.train_models(train, model_sizes(spark), models=models), path)
+        else:
+            train_delay_models(spark, root)
+        found = ml.load_bundle(spark, path, models)
+    return found
 
 
 def evaluate_delay_models(spark: SparkSession, root: str) -> DataFrame:
     """Metrics of the saved models on the test split, in long form (section, name, value)."""
-    b = bundle(spark, root)
+    b = bundle(spark, root, "forest", "regressor")
     rows = ml.stratified_split(features(spark, root).filter(F.col("cancelled_flag") == 0))
     test = rows.filter(F.col("split") == "test").select(*ml.TRAINING_COLUMNS)
     encoded = b["preprocessing"].transform(test).select(
@@ -252,37 +259,37 @@ def evaluate_delay_models(spark: SparkSession, root: str) -> DataFrame:
     reg = b["regressor"].transform(encoded).withColumnRenamed("prediction", "f")
     out += [("regression", k, float(v) if v is not None else None)
             for k, v in ml.regression_metrics(reg).first().asDict().items()]
-    roc = ml.roc_curve(scored.withColumn("score", F.round("score", 3))).collect()
-    out += [("roc", f"fpr={r['fpr']:.6f},tpr={r['tpr']:.6f}", float(r["threshold"])) for r in roc]
-    encoded.unpersist()
-    return spark.createDataFrame(out, "section string, name string, value double")
+    roc = ml.roc_curve(scored).select(
+        F.lit("roc").alias("section"), F.format_string("fpr=%.6f,tpr=%.6f", "fpr", "tpr").alias("name"),
+        F.col("threshold").alias("value"))
+    return spark.createDataFrame(out, "section string, name string, value double").unionByName(roc)
 
 
 def feature_importance(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
-    ranked = ml.feature_importance(bundle(spark, root), k)
+    ranked = ml.feature_importance(bundle(spark, root, "forest"), k)
     return spark.createDataFrame(ranked, "feature string, importance double")
 
 
 def score_flight_schedule(spark: SparkSession, root: str) -> DataFrame:
     """Every cleaned leg with derived features, scored by the saved models."""
-    b = bundle(spark, root)
+    b = bundle(spark, root, "forest", "regressor")
     legs = features(spark, root)
     return ml.score(legs, b, ["flight_id"])
 
 
 def score_what_if_scenarios(spark: SparkSession, root: str) -> DataFrame:
-    b = bundle(spark, root)
+    b = bundle(spark, root, "forest", "regressor")
     rows = ml.scenario_features(raw(spark, root, "scenarios"))
     return ml.score(rows, b, ["scenario_id", "is_weekend", "is_bad_weather"])
 
 
 def explained_rows(spark: SparkSession, root: str, n: int = 2000, seed: int = 42) -> DataFrame:
     """Shapley values of the boosted classifier (log-odds) on the seeded sample of training rows."""
-    b = bundle(spark, root)
+    b = bundle(spark, root, "boosted")
     rows = ml.sample_rows(training_rows(spark, root), n, seed, order_col="_order")
     encoded = b["preprocessing"].transform(rows).select("_order", "features")
     model = b["boosted"]
-    explainer = explain.boosted_explainer(spark, model, f"{_model_path(spark, root)}/boosted", model.numFeatures)
+    explainer = explain.boosted_explainer(spark, model, f"{b['path']}/boosted", model.numFeatures)
     return explain.shap_values(encoded, explainer, b["feature_names"])
 
 
@@ -295,11 +302,9 @@ def shap_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shap_dependence(spark: SparkSession, root: str) -> DataFrame:
-    return explain.shap_dependence(explained_rows(spark, root))
+    return explain.shap_dependence(publish(explained_rows(spark, root), root, "shap_values"))
 
 
 def explain_delay_model(spark: SparkSession, root: str) -> DataFrame:
     """Per-flight Shapley values on the sample, published, and their mean |value| per feature."""
-    path = f"{lake_root(spark)}/explanations/{_model_path(spark, root).rsplit('/', 1)[-1]}"
-    explained_rows(spark, root).write.mode("overwrite").parquet(f"{path}/shap_values")
-    return explain.shap_importance(spark.read.parquet(f"{path}/shap_values"))
+    return explain.shap_importance(publish(explained_rows(spark, root), root, "shap_values"))

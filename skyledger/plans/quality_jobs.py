@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import quality as q
 from skyledger.operators.cleaning import CLEANED_COLUMNS
-from skyledger.plans.inputs import cleaned, raw
-from skyledger.session import lake_root
+from skyledger.plans.inputs import cleaned, publish, raw
 from skyledger.sources.schemas import FLIGHT_INT_COLUMNS, RAW_TABLES, REQUIRED_COLUMNS
-from skyledger.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -60,26 +59,25 @@ def approx_distinct_tails(spark: SparkSession, root: str) -> DataFrame:
     return q.approx_distinct_tails(raw(spark, root, "flights"))
 
 
-def publish_cleaned_flights(spark: SparkSession, root: str, out_root: str | None = None) -> tuple[DataFrame, bool]:
-    """Clean, validate, then write the cleaned table (replacing earlier output).
+def publish_cleaned_flights(spark: SparkSession, root: str) -> tuple[DataFrame, bool]:
+    """Clean once, write the result, and validate what was written.
 
-    Returns the published table and the gate verdict. Failed null-rate checks
-    are logged as warnings, failed blocking checks as errors; the caller
-    decides whether a failed gate stops later steps.
+    Returns the written table and the gate verdict. A table that passes is
+    entered in ``cleaned_flights_current``, whose newest version names the table that
+    later jobs may use; one that fails stays beside it for inspection only.
     """
-    out_root = out_root or lake_root(spark)
-    table = cleaned(spark, root, keep_order=True)
-    report = q.validate_cleaned_flights(table.select(*CLEANED_COLUMNS)).collect()
-    passed = q.gate_passed(report)
-    path = f"{out_root}/cleaned_flights"
-    write_table(table, path)
-    return spark.read.parquet(path), passed
+    table = publish(cleaned(spark, root, keep_order=True), root, "cleaned_flights")
+    passed = q.gate_passed(q.validate_cleaned_flights(table.select(*CLEANED_COLUMNS)).collect())
+    if passed:
+        path = os.path.dirname(table.inputFiles()[0])
+        publish(spark.createDataFrame([(path,)], "path string"), root, "cleaned_flights_current")
+    return table, passed
 
 
 def clean_flights(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the cleaned flights table and return its 38 columns."""
-    published, _ = publish_cleaned_flights(spark, root)
-    return published.select(*CLEANED_COLUMNS)
+    """Clean, validate and write the flights table, and return its 38 columns."""
+    written, _ = publish_cleaned_flights(spark, root)
+    return written.select(*CLEANED_COLUMNS)
 
 
 def null_rate_sql(table: str) -> str:

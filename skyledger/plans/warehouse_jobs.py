@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import quality as q
 from skyledger.operators import warehouse as wh
-from skyledger.plans.inputs import raw
-from skyledger.session import lake_root
-from skyledger.sources.tables import write_table
+from skyledger.plans.inputs import publish, raw
 
 log = logging.getLogger(__name__)
 
@@ -23,11 +21,9 @@ def _mart(spark: SparkSession, root: str) -> DataFrame:
     return wh.mart_flights(spark.table("stg_flights"), spark.table("stg_weather"))
 
 
-def build_flight_mart(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def build_flight_mart(spark: SparkSession, root: str) -> DataFrame:
     """Stage flights and weather as views, write the mart table, run its column tests."""
-    path = f"{out_root or lake_root(spark)}/mart_flights"
-    write_table(_mart(spark, root), path)
-    mart = spark.read.parquet(path)
+    mart = publish(_mart(spark, root), root, "mart_flights")
     for row in q.mart_column_tests(mart).collect():
         level = logging.INFO if row["status"] == "pass" else logging.WARNING
         log.log(level, "mart test %s(%s): %s with %d failures", row["test_name"], row["column_name"],

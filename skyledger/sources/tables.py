@@ -10,17 +10,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.columns import parse_date, parse_timestamp
+from skyledger.session import ensure_checkpoint_dir
 from skyledger.sources.schemas import RAW_TABLES
 
 ROW_ORDER = "_row_order"
-# Row index bits reserved per file inside the row-order key.
-_ROW_BITS = 40
 # Feed time columns read as text and parsed by ``parse_timestamp``.
 TIME_COLUMNS = {"crs_dep_time", "crs_arr_time", "actual_dep_time", "actual_arr_time", "utc_timestamp"}
 
@@ -30,15 +30,9 @@ def table_path(root: str, name: str, suffix: str = "parquet") -> str:
 
 
 def _with_parquet_order(df: DataFrame) -> DataFrame:
-    files = sorted(df.inputFiles())
-    row = F.col("_metadata.row_index")
-    if len(files) <= 1:
-        return df.withColumn(ROW_ORDER, row)
-    # Several files: rank them by path on the driver (the file listing is
-    # already there) and place each row after every row of earlier files.
-    ranks = F.create_map(*[x for i, path in enumerate(files) for x in (F.lit(path), F.lit(i))])
-    file_rank = F.coalesce(ranks[F.col("_metadata.file_path")], F.lit(len(files)))
-    return df.withColumn(ROW_ORDER, file_rank.cast("long") * F.lit(1 << _ROW_BITS) + row)
+    """Order rows by file path, then by place in the file; nothing about the files enters the plan."""
+    return df.withColumn(ROW_ORDER, F.struct(F.col("_metadata.file_path").alias("file"),
+                                             F.col("_metadata.row_index").alias("row")))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -72,24 +66,17 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     neither copy can be read the original error is raised.
     """
     try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        df = reader.parquet(path)
-        if with_order:
-            df = _with_parquet_order(df)
-        df.schema  # resolve now so a broken file fails here, not later
-        return df
-    except AnalysisException as parquet_error:
-        csv_path = os.path.splitext(path)[0] + ".csv"
+        found = spark.read.parquet(path)  # reads a footer, so an unreadable copy fails here
+    except (PySparkException, Py4JJavaError) as parquet_error:
         if schema is None:
             raise
         try:
-            df = read_csv(spark, csv_path, schema)
-            df.schema
+            df = read_csv(spark, os.path.splitext(path)[0] + ".csv", schema)
         except AnalysisException:
             raise parquet_error from None
-        if with_order:
-            df = df.withColumn(ROW_ORDER, F.monotonically_increasing_id())
-        return df
+        return df.withColumn(ROW_ORDER, F.monotonically_increasing_id()) if with_order else df
+    df = spark.read.schema(schema).parquet(path) if schema is not None else found
+    return _with_parquet_order(df) if with_order else df
 
 
 def read_raw(spark: SparkSession, root: str, name: str, with_order: bool = False) -> DataFrame:
@@ -112,20 +99,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan over all cores when it has fewer partitions than that.
+#: A join side with at most this many rows is sent whole to every executor.
+SMALL_ROWS = 200_000
 
-    A few large files (or one file with few row groups) give fewer scan tasks
-    than the cluster has cores; the per-row parsing and joins that follow would
-    then run on a few cores. A cluster-sized scan is returned unchanged.
-    """
-    try:
-        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as planned.
-        return df
-    return df.repartition(want) if have < want else df
+
+def small_side(df: DataFrame) -> DataFrame:
+    """Compute a derived table once, and mark it for a broadcast join if its row count shows that it is small."""
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
+    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
 
 
 def first_in_order(value: Column, order: Column | str = ROW_ORDER) -> Column:

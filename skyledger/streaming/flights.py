@@ -23,12 +23,17 @@ from skyledger.sources.schemas import RAW_FLIGHTS
 LATE_ARRIVAL = "46 days"
 
 
-def flight_stream(spark: SparkSession, feed_root: str, file_name: str = "flights.parquet",
+def flight_stream(spark: SparkSession, feed_root: str, name: str = "flights",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(RAW_FLIGHTS).option("pathGlobFilter", file_name)
+    """The feed's Parquet files as a stream.
+
+    The feed is a folder ``<name>.parquet`` that gains part files, or single files
+    ``<name>*.parquet`` next to each other, or both.
+    """
+    reader = spark.readStream.schema(RAW_FLIGHTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(feed_root)
+    return reader.parquet(f"{feed_root.rstrip('/')}/{name}*.parquet")
 
 
 def _run(writer) -> None:
