@@ -33,7 +33,8 @@ PASSAGE_WORDS = 64
 MIN_SCORE = 0.5
 K1 = 1.2
 B = 0.75
-BLOCK_SEGMENTS = 16
+#: Blocks of an index; their bounds are a dense table of this width, so they cost little for every word.
+BLOCKS = 32
 RUN_WORDS = 3
 MIN_QUESTION = 0.5
 MIN_ANSWER = 0.25
@@ -48,14 +49,13 @@ def plain_words(text: str | None) -> np.ndarray:
 
 @dataclass
 class ItemIndex:
-    """Postings by term: segment numbers in ascending order with impacts, and the largest impact in each block."""
+    """Postings by term: segment numbers in ascending order with impacts; for each term its largest impact in every block."""
 
     terms: np.ndarray
     starts: np.ndarray
     segments: np.ndarray
     impacts: np.ndarray
-    block_starts: np.ndarray
-    blocks: np.ndarray
+    block_segments: int
     block_impacts: np.ndarray
     item_of: np.ndarray
     items: list[tuple[int, np.ndarray, np.ndarray]]
@@ -85,11 +85,11 @@ class ItemIndex:
         norm = K1 * (1 - B + B * lengths / lengths.mean()) if len(lengths) else lengths
         impact = idf[term] * n * (K1 + 1) / (n + norm[segment])
         impact /= np.bincount(segment, impact * n, len(segments))[segment]
-        key, first = np.unique(term * (len(segments) + 1) + segment // BLOCK_SEGMENTS, return_index=True)
-        block_term, block = np.divmod(key, len(segments) + 1)
-        bounds = np.arange(len(terms) + 1)
-        return cls(terms, np.searchsorted(term, bounds), segment, impact, np.searchsorted(block_term, bounds), block,
-                   np.maximum.reduceat(impact, first) if len(first) else impact, np.array(item_of, int), items)
+        block_segments = -(-len(segments) // BLOCKS) or 1
+        largest = np.zeros((len(terms), BLOCKS), np.float32)
+        np.maximum.at(largest, (term, segment // block_segments), impact.astype(np.float32))
+        return cls(terms, np.searchsorted(term, np.arange(len(terms) + 1)), segment, impact, block_segments, largest,
+                   np.array(item_of, int), items)
 
     @staticmethod
     def _postings(starts: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,19 +112,21 @@ class ItemIndex:
         known = np.flatnonzero(self.terms[at] == words)
         term, half = at[known], known // (PASSAGE_WORDS // 2)
         halves = len(words) // (PASSAGE_WORDS // 2) + 2
-        place, owner = self._postings(self.block_starts, term)
-        n_blocks = len(self.item_of) // BLOCK_SEGMENTS + 1
-        bound = self._by_passage(half[owner], self.blocks[place], self.block_impacts[place], halves, n_blocks)
-        reached = bound >= MIN_SCORE - 1e-9
+        if not len(known):
+            return np.empty(0, int)
+        first = np.flatnonzero(np.append(True, half[1:] != half[:-1]))
+        bound = np.zeros((halves, BLOCKS), np.float32)
+        bound[half[first]] = np.add.reduceat(self.block_impacts[term], first)
+        reached = bound[:-1] + bound[1:] >= MIN_SCORE - 1e-4
         if not reached.any():
             return np.empty(0, int)
-        near = np.zeros((halves, n_blocks), bool)
+        near = np.zeros((halves, BLOCKS), bool)
         near[:-1] |= reached
         near[1:] |= reached
         used = near.any(axis=1)[half]
         place, owner = self._postings(self.starts, term[used])
         half = half[used][owner]
-        inside = near[half, self.segments[place] // BLOCK_SEGMENTS]
+        inside = near[half, self.segments[place] // self.block_segments]
         place, half = place[inside], half[inside]
         columns, column = np.unique(self.segments[place], return_inverse=True)
         score = self._by_passage(half, column, self.impacts[place], halves, len(columns))
