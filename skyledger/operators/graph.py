@@ -5,7 +5,7 @@ The flight-scale work (one row per leg) is the edge aggregate; everything after
 it runs on the route graph, whose size is bounded by airport pairs rather than
 by the number of legs. PageRank iterates DataFrame joins and aggregates with
 reliable checkpoints; betweenness runs Brandes' algorithm for a slice of source
-airports per task over a size-checked broadcast of the edge list.
+airports per task.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from __future__ import annotations
 import heapq
 from fractions import Fraction
 import logging
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,9 +25,9 @@ from skyledger.sources.tables import ROW_ORDER, first_in_order, small_side
 
 log = logging.getLogger(__name__)
 
-# Largest edge list broadcast to the betweenness tasks; a route graph is
-# bounded by airport pairs, far below this.
-MAX_BROADCAST_EDGES = 2_000_000
+# Source airports of each betweenness task; every task holds the route graph,
+# which is bounded by airport pairs.
+SOURCES_PER_TASK = 32
 
 
 def route_edges(cleaned: DataFrame) -> DataFrame:
@@ -206,125 +205,41 @@ def _brandes_sources(sources: list, adj: dict) -> dict:
 
 
 def betweenness(edges: DataFrame, cost: str = "flight_count", weight: str = "flight_count",
-                slices: int | None = None, max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> DataFrame:
+                sources_per_task: int = SOURCES_PER_TASK) -> DataFrame:
     """Directed betweenness centrality, normalised by (N - 1)(N - 2).
 
     ``cost``: 'flight_count' (an edge is as long as its leg count), 'inverse'
-    (1 / count) or 'unit'. Up to ``max_broadcast_edges`` edges, source airports
-    are spread over tasks; each task runs Brandes for its sources against the
-    broadcast edge list and emits partial scores, which a grouped sum combines.
-    Larger graphs use ``betweenness_distributed``, which keeps every step in
-    DataFrames.
+    (1 / count) or 'unit'. Source airports are dealt out in slices; the shuffle
+    gives every slice a copy of the route graph, on which Brandes' algorithm
+    runs for the slice's sources, and a grouped sum combines the partial scores.
     """
-    spark = edges.sparkSession
     edges = materialize(edges)
-    n_edges = edges.count()
-    if n_edges > max_broadcast_edges:
-        log.info("route graph has %d edges; using the distributed betweenness", n_edges)
-        return betweenness_distributed(edges, cost, weight)
-    rows = edges.select("origin_airport", "destination_airport", weight).collect()
-    adj: dict = {}
-    for r in rows:
-        w = r[weight]
-        c = {"flight_count": w, "unit": 1}.get(cost)
-        if cost == "inverse":
-            c = Fraction(1, int(w))
-        adj.setdefault(r["origin_airport"], []).append((r["destination_airport"], c))
-    bc = spark.sparkContext.broadcast(adj)
     nodes = graph_nodes(edges)
     n = nodes.count()
-    norm = (n - 1) * (n - 2)
-    slices = slices or max(1, min(n, spark.sparkContext.defaultParallelism * 2))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        graph = bc.value
-        for batch in batches:
-            score = _brandes_sources(list(batch["airport_code"]), graph)
-            if score:
-                yield pd.DataFrame({"airport_code": pd.Series(list(score.keys()), dtype=object),
-                                    "partial": pd.Series([float(v) for v in score.values()], dtype="float64")})
-
-    partial = nodes.repartition(slices, "airport_code").mapInPandas(run, BETWEENNESS_SCHEMA)
+    slices = -(-n // sources_per_task) or 1
+    sources = nodes.withColumn("slice", F.pmod(F.xxhash64("airport_code"), F.lit(slices)).cast("int"))
+    copies = edges.select("origin_airport", "destination_airport", F.col(weight).cast("long").alias("legs"),
+                          F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
+    length = {"flight_count": int, "unit": lambda legs: 1, "inverse": lambda legs: Fraction(1, int(legs))}[cost]
+
+    def run(sources: pd.DataFrame, graph: pd.DataFrame) -> pd.DataFrame:
+        ends = pd.concat([graph["origin_airport"], graph["destination_airport"]])
+        number, codes = pd.factorize(ends, use_na_sentinel=False)
+        adj: dict = {}
+        for u, v, legs in zip(number[:len(graph)].tolist(), number[len(graph):].tolist(), graph["legs"]):
+            adj.setdefault(u, []).append((v, length(legs)))
+        wanted = pd.Index(codes).get_indexer(sources["airport_code"])
+        score = _brandes_sources(wanted.tolist(), adj)
+        return pd.DataFrame({"airport_code": pd.Series([codes[v] for v in score], dtype=object),
+                             "partial": pd.Series([float(x) for x in score.values()], dtype="float64")})
+
+    # A set number of partitions keeps slices apart that are small in bytes but long in work.
+    partial = (sources.repartition(slices, "slice").groupBy("slice")
+               .cogroup(copies.repartition(slices, "slice").groupBy("slice")).applyInPandas(run, BETWEENNESS_SCHEMA))
     summed = partial.groupBy("airport_code").agg(F.sum("partial").alias("_s"))
-    scale = (1.0 / norm) if norm > 0 else 0.0
-    return (nodes.join(summed, "airport_code", "left")
-            .select("airport_code", (F.coalesce("_s", F.lit(0.0)) * scale).alias("betweenness")))
-
-
-def _iterate_to_fixed_point(state: DataFrame, step, measure, max_rounds: int) -> DataFrame:
-    """Apply ``step`` until the one-row ``measure`` of the state stops changing."""
-    before = measure(state)
-    for _ in range(max_rounds):
-        state = step(state).checkpoint()
-        after = measure(state)
-        if after == before:
-            return state
-        before = after
-    raise RuntimeError(f"no fixed point within {max_rounds} rounds")
-
-
-def betweenness_distributed(edges: DataFrame, cost: str = "flight_count", weight: str = "flight_count",
-                            max_rounds: int | None = None) -> DataFrame:
-    """Brandes' betweenness for all sources at once, as DataFrame iterations.
-
-    1. Distances d(s, v) by Bellman-Ford relaxation over (source, node) pairs.
-    2. Shortest-path DAG: pairs (s, u, v) with d(s, u) + c(u, v) = d(s, v);
-       path counts sigma(s, v) summed over DAG predecessors, from sigma(s, s) = 1.
-    3. Dependencies delta(s, v) = sum over DAG successors w of
-       sigma(s, v) / sigma(s, w) * (1 + delta(s, w)).
-    Each phase reaches its fixed point in at most (longest shortest path in
-    edges) rounds; costs must be integers so that ties are exact.
-    """
-    if cost not in ("flight_count", "unit"):
-        raise ValueError("the distributed betweenness needs integer costs ('flight_count' or 'unit')")
-    ensure_checkpoint_dir(edges.sparkSession)
-    c = F.col(weight).cast("long") if cost == "flight_count" else F.lit(1).cast("long")
-    e = edges.select(F.col("origin_airport").alias("u"), F.col("destination_airport").alias("v"),
-                     c.alias("c")).filter(F.col("u") != F.col("v")).checkpoint()
-    nodes = graph_nodes(edges).withColumnRenamed("airport_code", "node").checkpoint()
-    n = nodes.count()
-    rounds = max_rounds or n + 1
-
-    dist = nodes.select(F.col("node").alias("s"), F.col("node").alias("v"), F.lit(0).cast("long").alias("d"))
-
-    def relax(d: DataFrame) -> DataFrame:
-        cand = d.withColumnRenamed("v", "u").join(e, "u").select("s", "v", (F.col("d") + F.col("c")).alias("d"))
-        return d.unionByName(cand).groupBy("s", "v").agg(F.min("d").alias("d"))
-
-    def size(df: DataFrame, col: str):
-        row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(col).alias("t")).first()
-        return row["n"], row["t"]
-
-    dist = _iterate_to_fixed_point(dist.checkpoint(), relax, lambda d: size(d, "d"), rounds)
-    du = dist.select("s", F.col("v").alias("u"), F.col("d").alias("du"))
-    dv = dist.select("s", "v", F.col("d").alias("dv"))
-    dag = (du.join(e, "u").join(dv, ["s", "v"]).filter(F.col("du") + F.col("c") == F.col("dv"))
-           .select("s", "u", "v")).checkpoint()
-
-    base = nodes.select(F.col("node").alias("s"), F.col("node").alias("v"), F.lit(1.0).alias("sigma"))
-
-    def count_paths(sig: DataFrame) -> DataFrame:
-        via = (dag.join(sig.withColumnRenamed("v", "u"), ["s", "u"])
-               .groupBy("s", "v").agg(F.sum("sigma").alias("sigma")))
-        return base.unionByName(via).groupBy("s", "v").agg(F.sum("sigma").alias("sigma"))
-
-    sigma = _iterate_to_fixed_point(base.checkpoint(), count_paths, lambda d: size(d, "sigma"), rounds)
-    weighted = (dag.join(sigma.select("s", F.col("v").alias("u"), F.col("sigma").alias("su")), ["s", "u"])
-                .join(sigma.select("s", "v", F.col("sigma").alias("sv")), ["s", "v"])
-                .select("s", "u", "v", (F.col("su") / F.col("sv")).alias("ratio"))).checkpoint()
-    empty = weighted.select("s", F.col("u").alias("v"), F.lit(0.0).alias("delta")).limit(0)
-
-    def accumulate(delta: DataFrame) -> DataFrame:
-        joined = weighted.join(delta, ["s", "v"], "left")
-        return (joined.groupBy("s", F.col("u").alias("v"))
-                .agg(F.sum(F.col("ratio") * (1 + F.coalesce(F.col("delta"), F.lit(0.0)))).alias("delta")))
-
-    delta = _iterate_to_fixed_point(empty.checkpoint(), accumulate, lambda d: size(d, "delta"), rounds)
-    scores = delta.filter(F.col("s") != F.col("v")).groupBy(F.col("v").alias("airport_code")) \
-        .agg(F.sum("delta").alias("_s"))
     scale = 1.0 / ((n - 1) * (n - 2)) if n > 2 else 0.0
-    return (nodes.select(F.col("node").alias("airport_code")).join(scores, "airport_code", "left")
-            .select("airport_code", (F.coalesce("_s", F.lit(0.0)) * scale).alias("betweenness")))
+    return (nodes.join(summed, nodes["airport_code"].eqNullSafe(summed["airport_code"]), "left")
+            .select(nodes["airport_code"], (F.coalesce("_s", F.lit(0.0)) * scale).alias("betweenness")))
 
 
 def airport_graph_metrics(edges: DataFrame, cost: str = "flight_count") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -34,7 +35,7 @@ def brute_betweenness(edges, cost):
     nodes = sorted({a for a, _, _ in edges} | {b for _, b, _ in edges})
     adj = {}
     for a, b, w in edges:
-        adj.setdefault(a, []).append((b, {"flight_count": w, "unit": 1}[cost]))
+        adj.setdefault(a, []).append((b, {"flight_count": w, "unit": 1, "inverse": Fraction(1, w)}[cost]))
     paths = {}
 
     def walk(path, length):
@@ -104,13 +105,10 @@ def test_degrees_balance(spark):
 
 
 @pytest.mark.parametrize("seed", [8, 9])
-@pytest.mark.parametrize("cost", ["flight_count", "unit"])
-def test_distributed_betweenness_matches_brute_force(spark, seed, cost):
-    edges = random_graph(seed, n=6, p=0.4) + [("N0", "N0", 3)]
-    df = edges_df(spark, edges)
-    # A zero broadcast bound forces the all-sources DataFrame method.
-    got = {r["airport_code"]: r["betweenness"]
-           for r in graph.betweenness(df, cost=cost, max_broadcast_edges=0).collect()}
+@pytest.mark.parametrize("cost", ["flight_count", "unit", "inverse"])
+def test_betweenness_adds_up_over_slices(spark, seed, cost):
+    edges = random_graph(seed, n=8, p=0.4) + [("N0", "N0", 3)]
+    found = graph.betweenness(edges_df(spark, edges), cost=cost, sources_per_task=3)
+    got = {r["airport_code"]: r["betweenness"] for r in found.collect()}
     want = brute_betweenness([e for e in edges if e[0] != e[1]], cost)
-    for v in want:
-        assert got[v] == pytest.approx(want[v], abs=1e-12)
+    assert got == pytest.approx(want, abs=1e-12)
