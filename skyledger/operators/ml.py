@@ -52,9 +52,11 @@ def training_frame(features: DataFrame) -> DataFrame:
 
 
 def stratified_split(df: DataFrame, test: float = 0.2, seed: int = 42, label: str = "is_delayed_15m",
-                     key: str = "flight_id", accuracy: int = 10000) -> DataFrame:
+                     key: str = "flight_id", accuracy: int = 10000, tune: float = 0.0) -> DataFrame:
     """Add ``split`` ('train' / 'test'): a seeded 80/20 cut within each label.
 
+    With a share ``tune``, that part of the rows leaves 'train' for a third split 'tune'.
+
     Each key gets a seeded hash in [0, 1). A key's stratum is the largest label
     among its rows, so repeated rows of one key always share a split. The cut
     per stratum is the approximate ``test`` quantile of the hash over that
@@ -64,9 +66,10 @@ def stratified_split(df: DataFrame, test: float = 0.2, seed: int = 42, label: st
     keyed = df.withColumn("_u", u)
     strata = keyed.groupBy(key).agg(F.max(label).alias("_stratum"))
     keyed = keyed.join(strata, key, "left")
-    cuts = keyed.groupBy("_stratum").agg(F.percentile_approx("_u", test, accuracy).alias("_cut"))
+    cuts = keyed.groupBy("_stratum").agg(F.percentile_approx("_u", [test, test + tune], accuracy).alias("_cut"))
     out = keyed.join(F.broadcast(cuts), "_stratum", "left")
-    return out.withColumn("split", F.when(F.col("_u") <= F.col("_cut"), "test").otherwise("train")) \
+    return out.withColumn("split", F.when(F.col("_u") <= F.col("_cut")[0], "test")
+                          .when(F.col("_u") <= F.col("_cut")[1], "tune").otherwise("train")) \
         .drop("_u", "_stratum", "_cut")
 
 

@@ -193,21 +193,35 @@ def model_sizes(spark: SparkSession, sizes: dict | None = None) -> dict:
     return dict(ml.DEFAULT_SIZES, **(json.loads(configured) if configured else {}), **(sizes or {}))
 
 
+#: Share of the flown legs that the models do not see, kept for choosing the cutoff.
+TUNING_SHARE = 0.1
+
+
+def model_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Flown feature rows with their ``split``: 'train', 'tune' or 'test'."""
+    return ml.stratified_split(features(spark, root).filter(F.col("cancelled_flag") == 0), tune=TUNING_SHARE)
+
+
+def encoded_part(bundle: dict, rows: DataFrame, split: str) -> DataFrame:
+    """Model inputs, label and delay minutes of one split."""
+    part = rows.filter(F.col("split") == split).select(*ml.TRAINING_COLUMNS)
+    return bundle["preprocessing"].transform(part).select(
+        "features", F.col("is_delayed_15m").alias("label"), F.col("arr_delay_mins").alias("y"))
+
+
 def train_delay_models(spark: SparkSession, root: str, sizes: dict | None = None) -> DataFrame:
-    """Train on the train split, tune the cutoff on the test split, save the bundle.
+    """Train on the train split, choose the cutoff on the tuning split, save the bundle.
 
     Returns one row per model with its training rows and test-split scores.
     """
     sizes = model_sizes(spark, sizes)
-    rows = features(spark, root).filter(F.col("cancelled_flag") == 0)
-    split = ml.stratified_split(rows).cache()
+    split = model_rows(spark, root).cache()
     train = split.filter(F.col("split") == "train").select(*ml.TRAINING_COLUMNS)
-    test = split.filter(F.col("split") == "test").select(*ml.TRAINING_COLUMNS)
     bundle = ml.train_models(train, sizes)
-    encoded = bundle["preprocessing"].transform(test).select(
-        "features", F.col("is_delayed_15m").alias("label"), F.col("arr_delay_mins").alias("y"))
+    tuning = ml.positive_probability(bundle["forest"], encoded_part(bundle, split, "tune"), "score")
+    bundle["cutoff"] = ml.chosen_cutoff(ml.threshold_sweep(tuning).collect())
+    encoded = encoded_part(bundle, split, "test")
     scored = ml.positive_probability(bundle["forest"], encoded, "score").cache()
-    bundle["cutoff"] = ml.chosen_cutoff(ml.threshold_sweep(scored).collect())
     ml.save_bundle(bundle, _model_path(spark, root))
     n_train = train.count()
     summary = []
@@ -234,8 +248,7 @@ def bundle(spark: SparkSession, root: str, *models: str) -> dict:
     if found is None:
         log.info("no saved models at %s; training", path)
         if models == ("boosted",):
-            split = ml.stratified_split(features(spark, root).filter(F.col("cancelled_flag") == 0))
-            train = split.filter(F.col("split") == "train").select(*ml.TRAINING_COLUMNS)
+            train = model_rows(spark, root).filter(F.col("split") == "train").select(*ml.TRAINING_COLUMNS)
             ml.save_bundle(ml.train_models(train, model_sizes(spark), models=models), path)
         else:
             train_delay_models(spark, root)
@@ -246,10 +259,7 @@ def bundle(spark: SparkSession, root: str, *models: str) -> dict:
 def evaluate_delay_models(spark: SparkSession, root: str) -> DataFrame:
     """Metrics of the saved models on the test split, in long form (section, name, value)."""
     b = bundle(spark, root, "forest", "regressor")
-    rows = ml.stratified_split(features(spark, root).filter(F.col("cancelled_flag") == 0))
-    test = rows.filter(F.col("split") == "test").select(*ml.TRAINING_COLUMNS)
-    encoded = b["preprocessing"].transform(test).select(
-        "features", F.col("is_delayed_15m").alias("label"), F.col("arr_delay_mins").alias("y")).cache()
+    encoded = encoded_part(b, model_rows(spark, root), "test").cache()
     scored = ml.positive_probability(b["forest"], encoded, "score")
     out = []
     m = ml.classification_metrics(scored, cutoff=b["cutoff"]).first().asDict()
