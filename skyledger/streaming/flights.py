@@ -5,23 +5,24 @@ a checkpoint, so a restart resumes after the last committed batch:
 
 * landing appends parsed legs through the file sink, whose commit log makes
   each batch land exactly once;
-* the two aggregates keep their running state in the checkpoint and write
-  each batch's updated groups under that batch's id (a rerun of a batch
-  overwrites its own output); the current result is the latest row per key.
+* the two aggregates write the sums of each batch under that batch's id (a
+  batch that runs again replaces its own output) and add them up afterwards, so
+  no row is ever too late and no state is held. Each run leaves the totals so
+  far, and the next one reads only those and the batches after them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import count_if, parse_timestamp, pct, round_half_up
 from skyledger.operators.cleaning import LANDED_COLUMNS, land_flights
 from skyledger.sources.schemas import RAW_FLIGHTS
 
-# How long after its departure a leg may still arrive and count.
-LATE_ARRIVAL = "46 days"
-
 
 def flight_stream(spark: SparkSession, feed_root: str, name: str = "flights",
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,52 +52,64 @@ def land_flight_stream(spark: SparkSession, feed_root: str, out_path: str, check
     return spark.read.parquet(out_path).select(*LANDED_COLUMNS)
 
 
-def _keyed_batches(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{path}/batch={batch_id}"))
-    return write
+def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
 
+def running_sums(legs: DataFrame, keys: list[str], sums: dict[str, Column], out_path: str, checkpoint: str) -> DataFrame:
+    """``sums`` by ``keys`` over everything that the stream ``legs`` has brought so far.
 
-def _latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    out = spark.read.parquet(path)
-    value_cols = [c for c in out.columns if c not in keys and c not in ("_batch", "batch")]
-    latest = out.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("_batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+    ``sums`` are aggregates whose values over two batches may be added.
+    """
+    spark = legs.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy(*keys).agg(*[c.alias(name) for name, c in sums.items()])
+         .write.mode("overwrite").parquet(f"{out_path}/batches/batch={batch_id}"))
+
+    _run(legs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
+    parts = spark.read.parquet(f"{out_path}/batches")
+    marks = _read_if_written(spark, f"{out_path}/totals_written")
+    last = marks.orderBy(F.desc("batch")).first() if marks else None
+    if last:
+        parts = parts.filter(F.col("batch") > last["batch"])
+    newest = parts.agg(F.max("batch")).first()[0]
+    if newest is None:
+        return spark.read.parquet(last["path"])
+    parts = parts.select(*keys, *sums)
+    if last:
+        parts = parts.unionByName(spark.read.parquet(last["path"]))
+    path = f"{out_path}/totals/{newest}-{uuid.uuid4().hex[:12]}"
+    parts.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sums]).write.parquet(path)
+    # Totals count only once they are complete and named here.
+    spark.createDataFrame([(newest, path)], "batch long, path string").coalesce(1).write.mode("append").parquet(
+        f"{out_path}/totals_written")
+    return spark.read.parquet(path)
 
 
 def stream_origin_hourly_traffic(spark: SparkSession, feed_root: str, out_path: str, checkpoint: str) -> DataFrame:
-    """Departures per origin, departure date and hour, counting late rows."""
-    legs = flight_stream(spark, feed_root).withColumn("_dep", parse_timestamp("crs_dep_time")) \
-        .filter(F.col("_dep").isNotNull())
-    # The watermark needs an instant; the hour window on it lets old state expire,
-    # while date and hour come from the zone-free time itself.
-    legs = legs.withColumn("_event", F.col("_dep").cast("timestamp"))
-    counts = (legs.withWatermark("_event", LATE_ARRIVAL)
-              .groupBy("origin_airport", F.to_date("_dep").alias("dep_date"), F.hour("_dep").alias("dep_hour"),
-                       F.window("_event", "1 hour").alias("_w"))
-              .agg(F.count(F.lit(1)).alias("departures"))
-              .drop("_w"))
-    _run(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(_keyed_batches(out_path)))
-    return _latest(spark, out_path, ["origin_airport", "dep_date", "dep_hour"]).select(
-        "origin_airport", "dep_date", "dep_hour", F.col("departures").cast("long"))
+    """Departures per origin, departure date and hour, however late their rows arrive."""
+    legs = (flight_stream(spark, feed_root).withColumn("_dep", parse_timestamp("crs_dep_time"))
+            .filter(F.col("_dep").isNotNull())
+            .select("origin_airport", F.to_date("_dep").alias("dep_date"), F.hour("_dep").alias("dep_hour")))
+    return running_sums(legs, ["origin_airport", "dep_date", "dep_hour"], {"departures": F.count(F.lit(1))},
+                        out_path, checkpoint)
 
 
 def stream_airline_ontime(spark: SparkSession, feed_root: str, airlines: DataFrame, out_path: str,
                           checkpoint: str) -> DataFrame:
     """Running on-time counts per airline over flown legs; shares computed from the sums."""
-    flown = flight_stream(spark, feed_root).filter(F.col("cancelled_flag") == 0)
-    named = flown.join(F.broadcast(airlines.select("airline_code", "airline_name")), "airline_code")
     arr = F.col("arr_delay_mins")
-    sums = named.groupBy("airline_code", "airline_name").agg(
-        F.count(F.lit(1)).alias("total_flights"), count_if(arr < 15).alias("ontime_flights"),
-        F.sum(arr.cast("long")).alias("arr_sum"), F.count(arr).alias("arr_n"))
-    _run(sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(_keyed_batches(out_path)))
-    latest = _latest(spark, out_path, ["airline_code"])
-    return latest.select(
-        "airline_code", "airline_name", F.col("total_flights").cast("long"), F.col("ontime_flights").cast("long"),
+    totals = running_sums(flight_stream(spark, feed_root).filter(F.col("cancelled_flag") == 0), ["airline_code"], {
+        "total_flights": F.count(F.lit(1)), "ontime_flights": count_if(arr < 15),
+        "arr_sum": F.sum(arr.cast("long")), "arr_n": F.count(arr)}, out_path, checkpoint)
+    return totals.join(airlines.select("airline_code", "airline_name"), "airline_code").select(
+        "airline_code", "airline_name", "total_flights", F.col("ontime_flights").cast("long"),
         round_half_up(pct(F.col("ontime_flights"), F.col("total_flights")), 2).alias("ontime_pct"),
         round_half_up(F.try_divide(F.col("arr_sum").cast("double"), F.col("arr_n")), 2).alias("avg_arrival_delay"))
 
