@@ -310,6 +310,54 @@ def route_corridors(edges: DataFrame, airports: DataFrame, metrics: DataFrame,
                     (op * dp * 1000).alias("route_network_centrality_index"))
 
 
+EARTH_RADIUS_MILES = 3958.8
+
+
+def great_circle_miles(lat1: str, lon1: str, lat2: str, lon2: str) -> F.Column:
+    """Haversine distance between two points given in degrees."""
+    a, b = F.radians(F.col(lat1).cast("double")), F.radians(F.col(lat2).cast("double"))
+    turn = F.radians(F.col(lon1).cast("double") - F.col(lon2).cast("double"))
+    h = F.pow(F.sin((a - b) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin(turn / 2), 2)
+    return 2 * EARTH_RADIUS_MILES * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
+
+
+def route_distances(flights: DataFrame, airports: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Great-circle distance of every route between known airports, against the distances reported for its legs.
+
+    Legs are counted per route and reported distance before coordinates are joined.
+    """
+    known = airports.filter(F.col("airport_code").isNotNull()).groupBy("airport_code").agg(
+        F.max(F.struct("latitude", "longitude")).alias("at"))
+    ends = [known.select(F.col("airport_code").alias(f"{end}_airport"), F.col("at.latitude").alias(f"{end}_lat"),
+                         F.col("at.longitude").alias(f"{end}_lon")) for end in ("origin", "destination")]
+    reported = F.col("distance_miles")
+    difference = F.abs(reported - F.col("great_circle_miles"))
+    return (flights.groupBy("origin_airport", "destination_airport", "distance_miles").agg(F.count(F.lit(1)).alias("n"))
+            .join(ends[0], "origin_airport").join(ends[1], "destination_airport")
+            .withColumn("great_circle_miles", great_circle_miles("origin_lat", "origin_lon", "destination_lat", "destination_lon"))
+            .groupBy("origin_airport", "destination_airport").agg(
+                F.sum("n").alias("flight_count"), F.first("great_circle_miles").alias("great_circle_miles"),
+                F.try_divide(F.sum(reported * F.col("n")).cast("double"), F.sum(F.when(reported.isNotNull(), F.col("n"))))
+                .alias("avg_distance_miles"),
+                F.max(difference).alias("max_difference_miles"),
+                F.sum(F.when(difference > tolerance * F.col("great_circle_miles"), F.col("n")).otherwise(0))
+                .alias("mismatched_legs")))
+
+
+ROUTE_DISTANCES_SQL = f"""
+WITH legs AS (SELECT f.origin_airport, f.destination_airport, f.distance_miles,
+  2 * {EARTH_RADIUS_MILES} * asin(sqrt(least(1, sin(radians(o.latitude::DOUBLE - d.latitude::DOUBLE) / 2) ** 2
+    + cos(radians(o.latitude::DOUBLE)) * cos(radians(d.latitude::DOUBLE))
+    * sin(radians(o.longitude::DOUBLE - d.longitude::DOUBLE) / 2) ** 2))) AS g
+  FROM flights f JOIN (SELECT DISTINCT airport_code, latitude, longitude FROM airports) o ON o.airport_code = f.origin_airport
+  JOIN (SELECT DISTINCT airport_code, latitude, longitude FROM airports) d ON d.airport_code = f.destination_airport)
+SELECT origin_airport, destination_airport, count(*) AS flight_count, min(g) AS great_circle_miles,
+  avg(distance_miles) AS avg_distance_miles, max(abs(distance_miles - g)) AS max_difference_miles,
+  count(*) FILTER (WHERE abs(distance_miles - g) > 0.05 * g) AS mismatched_legs
+FROM legs GROUP BY 1, 2
+"""
+
+
 def _closure_window(cleaned: DataFrame, month: int) -> DataFrame:
     """Legs of the chosen month, or every leg when that month has none."""
     in_month = cleaned.filter(F.col("month") == month)

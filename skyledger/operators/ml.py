@@ -488,6 +488,18 @@ def scenario_features(scenarios: DataFrame) -> DataFrame:
     })
 
 
+# Turnaround buffers (minutes) and wind speeds (knots) at which a request is scored again.
+SWEEP_BUFFERS = range(25, 76, 5)
+SWEEP_WINDS = range(5, 51, 5)
+
+
+def scenario_grid(scenarios: DataFrame) -> DataFrame:
+    """Every request once at each point of the grid, which replaces its own buffer and wind."""
+    return (scenarios.dropDuplicates(["scenario_id"])
+            .withColumn("turnaround_buffer_mins", F.explode(F.array(*[F.lit(b) for b in SWEEP_BUFFERS])))
+            .withColumn("forecast_wind_speed", F.explode(F.array(*[F.lit(float(w)) for w in SWEEP_WINDS]))))
+
+
 def feature_importance(bundle: dict, k: int = 15, model: str = "forest") -> list[tuple[str, float]]:
     """The k encoded features with the largest impurity importance (ties by name)."""
     imp = bundle[model].featureImportances.toArray()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import features as fe
 from skyledger.operators import graph as gr
 from skyledger.operators import timeseries as tsr
-from skyledger.operators.cleaning import CLEANED_COLUMNS
+from skyledger.operators.cleaning import CLEANED_COLUMNS, land_flights
 from skyledger.plans.inputs import cleaned, publish, published_cleaned, raw
 
 # The 20 columns the feature table adds to the 38 cleaned columns.
@@ -122,6 +122,10 @@ def route_corridors(spark: SparkSession, root: str) -> DataFrame:
     return gr.route_corridors(edges, raw(spark, root, "airports"), gr.airport_graph_metrics(edges))
 
 
+def route_distances(spark: SparkSession, root: str) -> DataFrame:
+    return gr.route_distances(raw(spark, root, "flights"), raw(spark, root, "airports"))
+
+
 def closure_impact(spark: SparkSession, root: str, airport: str | None = None) -> DataFrame:
     """Closure exposure at ``airport`` (default: the busiest origin in the data)."""
     clean = published_cleaned(spark, root)
@@ -156,6 +160,12 @@ def forecast_hub_capacity(spark: SparkSession, root: str) -> DataFrame:
     return publish(hub_forecast(spark, root), root, "hub_capacity_forecast")
 
 
+def backtest_hub_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The forecast of the last 14 days from earlier data, against what happened."""
+    last = land_flights(raw(spark, root, "flights")).agg(F.max("flight_date")).first()[0]
+    return tsr.backtest_hubs(gr.materialize(tsr.daily_series(cleaned(spark, root))), last)
+
+
 def hub_forecast_summary(spark: SparkSession, root: str, hub: str | None = None,
                          alerts: list[str] | None = None) -> DataFrame:
     forecast = gr.materialize(hub_forecast(spark, root))

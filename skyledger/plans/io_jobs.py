@@ -47,3 +47,8 @@ def stream_origin_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
 def stream_airline_ontime(spark: SparkSession, root: str) -> DataFrame:
     out, chk = _stream_paths(spark, root, "airline_ontime")
     return streams.stream_airline_ontime(spark, root, raw(spark, root, "airlines"), out, chk)
+
+
+def stream_departure_revisions(spark: SparkSession, root: str) -> DataFrame:
+    out, chk = _stream_paths(spark, root, "departure_revisions")
+    return streams.stream_departure_revisions(spark, root, out, chk)

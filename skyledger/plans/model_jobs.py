@@ -318,3 +318,10 @@ def shap_dependence(spark: SparkSession, root: str) -> DataFrame:
 def explain_delay_model(spark: SparkSession, root: str) -> DataFrame:
     """Per-flight Shapley values on the sample, published, and their mean |value| per feature."""
     return explain.shap_importance(publish(explained_rows(spark, root), root, "shap_values"))
+
+
+def scenario_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Every what-if request scored over a grid of turnaround buffers and wind speeds."""
+    b = bundle(spark, root, "forest", "regressor")
+    rows = ml.scenario_features(ml.scenario_grid(raw(spark, root, "scenarios")))
+    return ml.score(rows, b, ["scenario_id", "turnaround_buffer_mins", "forecast_wind_speed", "is_bad_weather"])

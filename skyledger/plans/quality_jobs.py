@@ -7,10 +7,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators import current_legs as cl
 from skyledger.operators import quality as q
 from skyledger.operators.cleaning import CLEANED_COLUMNS
 from skyledger.plans.inputs import cleaned, publish, raw
 from skyledger.sources.schemas import FLIGHT_INT_COLUMNS, RAW_TABLES, REQUIRED_COLUMNS
+from skyledger.sources.tables import ROW_ORDER
 
 log = logging.getLogger(__name__)
 
@@ -59,21 +61,49 @@ def approx_distinct_tails(spark: SparkSession, root: str) -> DataFrame:
     return q.approx_distinct_tails(raw(spark, root, "flights"))
 
 
-def publish_cleaned_flights(spark: SparkSession, root: str) -> tuple[DataFrame, bool]:
-    """Clean once, write the result, and validate what was written.
+def publish_valid(legs: DataFrame, root: str, name: str) -> tuple[DataFrame, bool]:
+    """Write cleaned legs to a new version and validate what was written.
 
     Returns the written table and the gate verdict. A table that passes is
-    entered in ``cleaned_flights_current``, whose newest version names the table that
+    entered in ``<name>_current``, whose newest version names the table that
     later jobs may use; one that fails stays beside it for inspection only.
     """
-    table = publish(cleaned(spark, root, keep_order=True), root, "cleaned_flights")
+    spark = legs.sparkSession
+    table = publish(legs, root, name)
     passed = q.gate_passed(q.validate_cleaned_flights(table.select(*CLEANED_COLUMNS)).collect())
     if passed:
         path = os.path.dirname(table.inputFiles()[0])
-        publish(spark.createDataFrame([(path,)], "path string"), root, "cleaned_flights_current")
+        publish(spark.createDataFrame([(path,)], "path string"), root, f"{name}_current")
     return table, passed
 
 
+def publish_cleaned_flights(spark: SparkSession, root: str) -> tuple[DataFrame, bool]:
+    """Clean once, write the result, and validate what was written."""
+    return publish_valid(cleaned(spark, root, keep_order=True), root, "cleaned_flights")
+
+
+def publish_legs(spark: SparkSession, root: str) -> tuple[DataFrame, bool]:
+    """Write one valid leg for each flight id, and the invalid rows with their broken rules to ``flights_quarantine``."""
+    flights = raw(spark, root, "flights", with_order=True)
+    publish(cl.quarantined_legs(flights.drop(ROW_ORDER)), root, "flights_quarantine")
+    legs = cl.current_legs(flights, raw(spark, root, "aircraft", with_order=True),
+                           raw(spark, root, "weather_obs", with_order=True))
+    return publish_valid(legs, root, "current_legs")
+
+
+def publish_current_legs(spark: SparkSession, root: str) -> DataFrame:
+    """One valid, enriched leg for each flight id; fails, and leaves the earlier table current, if the gate does."""
+    legs, passed = publish_legs(spark, root)
+    if not passed:
+        raise ValueError(f"the current legs of {root} did not pass the quality gate")
+    return legs.select(*CLEANED_COLUMNS)
+
+
+def delay_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Delays that aircraft carried from leg to leg through a day."""
+    return cl.delay_chains(publish_current_legs(spark, root))
+
+
 def clean_flights(spark: SparkSession, root: str) -> DataFrame:
     """Clean, validate and write the flights table, and return its 38 columns."""
     written, _ = publish_cleaned_flights(spark, root)

@@ -1,4 +1,4 @@
-"""Warehouse jobs: the flight mart, its column tests and the calendar dimension."""
+"""Warehouse jobs: the flight mart, its column tests, the calendar dimension and the aircraft history."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import quality as q
+from skyledger.operators import registry
 from skyledger.operators import warehouse as wh
 from skyledger.plans.inputs import publish, raw
 
@@ -38,3 +39,17 @@ def mart_column_tests(spark: SparkSession, root: str) -> DataFrame:
 def calendar_dim(spark: SparkSession, root: str, start: str = "2024-01-01",
                  end: str = "2024-12-31") -> DataFrame:
     return wh.calendar_dim(spark, start, end, raw(spark, root, "holidays"))
+
+
+def aircraft_registry_history(spark: SparkSession, root: str, history: DataFrame | None = None) -> DataFrame:
+    """Write the dated history of every aircraft from the registry records under ``root``.
+
+    With an existing ``history``, the records are applied to it; the result is a new version.
+    """
+    return publish(registry.registry_history(raw(spark, root, "aircraft_registry"), history), root, "aircraft_history")
+
+
+def legs_with_aircraft_in_force(spark: SparkSession, root: str) -> DataFrame:
+    """Seats and age of each leg's aircraft by the registry record in force on the day of the flight."""
+    history = registry.registry_history(raw(spark, root, "aircraft_registry"))
+    return registry.legs_with_aircraft_in_force(raw(spark, root, "flights"), history)

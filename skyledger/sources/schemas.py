@@ -68,6 +68,17 @@ RAW_TABLES: dict[str, T.StructType] = {
     "scenarios": SCENARIOS,
 }
 
+# Feeds that are not part of the raw layer: departure notices and dated aircraft records.
+OTHER_FEEDS: dict[str, T.StructType] = {
+    "departure_feed": T.StructType([
+        T.StructField("notice_id", T.LongType()), T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("origin_airport", T.StringType()), T.StructField("crs_dep_time", T.TimestampNTZType())]),
+    "aircraft_registry": T.StructType([
+        T.StructField("record_id", T.LongType()), T.StructField("tail_number", T.StringType()),
+        T.StructField("effective_date", T.DateType()), T.StructField("capacity", T.IntegerType()),
+        T.StructField("year_built", T.IntegerType())]),
+}
+
 # Typed warehouse tables of the star schema.
 TS = T.TimestampNTZType()
 DEC52 = T.DecimalType(5, 2)

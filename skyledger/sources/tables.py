@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from skyledger.functions.columns import parse_date, parse_timestamp
 from skyledger.session import ensure_checkpoint_dir
-from skyledger.sources.schemas import RAW_TABLES
+from skyledger.sources.schemas import OTHER_FEEDS, RAW_TABLES
 
 ROW_ORDER = "_row_order"
 # Feed time columns read as text and parsed by ``parse_timestamp``.
@@ -80,8 +80,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 
 def read_raw(spark: SparkSession, root: str, name: str, with_order: bool = False) -> DataFrame:
-    """Read one of the seven raw feeds under ``root`` with its declared schema."""
-    return read_table(spark, table_path(root, name), RAW_TABLES[name], with_order=with_order)
+    """Read one of the feeds under ``root`` with its declared schema."""
+    return read_table(spark, table_path(root, name), (RAW_TABLES | OTHER_FEEDS)[name], with_order=with_order)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,

@@ -16,22 +16,23 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.functions.columns import count_if, parse_timestamp, pct, round_half_up
 from skyledger.operators.cleaning import LANDED_COLUMNS, land_flights
-from skyledger.sources.schemas import RAW_FLIGHTS
+from skyledger.sources.schemas import OTHER_FEEDS, RAW_FLIGHTS
 
 
 def flight_stream(spark: SparkSession, feed_root: str, name: str = "flights",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, schema: T.StructType = RAW_FLIGHTS) -> DataFrame:
     """The feed's Parquet files as a stream.
 
     The feed is a folder ``<name>.parquet`` that gains part files, or single files
     ``<name>*.parquet`` next to each other, or both.
     """
-    reader = spark.readStream.schema(RAW_FLIGHTS)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{feed_root.rstrip('/')}/{name}*.parquet")
@@ -114,6 +115,31 @@ def stream_airline_ontime(spark: SparkSession, feed_root: str, airlines: DataFra
         round_half_up(F.try_divide(F.col("arr_sum").cast("double"), F.col("arr_n")), 2).alias("avg_arrival_delay"))
 
 
+def stream_departure_revisions(spark: SparkSession, feed_root: str, out_path: str, checkpoint: str) -> DataFrame:
+    """Departures per airport and hour from notices that arrive out of order, with a revision for each batch received.
+
+    A batch read late takes its place by the time it was received, which corrects the revisions after it.
+    """
+    group = ["origin_airport", "dep_date", "dep_hour"]
+    notices = (flight_stream(spark, feed_root, "departure_feed", schema=OTHER_FEEDS["departure_feed"])
+               .filter(F.col("origin_airport").isNotNull() & F.col("crs_dep_time").isNotNull())
+               .select("origin_airport", F.to_date("crs_dep_time").alias("dep_date"),
+                       F.hour("crs_dep_time").alias("dep_hour"), "received_at"))
+    counts = running_sums(notices, [*group, "received_at"], {"added_departures": F.count(F.lit(1))}, out_path, checkpoint)
+    received = Window.partitionBy(*group).orderBy("received_at")
+    return counts.select(*group, "received_at", F.row_number().over(received).cast("long").alias("revision"),
+                         "added_departures", F.sum("added_departures").over(received).alias("departures"))
+
+
+STREAM_DEPARTURE_REVISIONS_SQL = """
+WITH c AS (SELECT origin_airport, CAST(crs_dep_time AS DATE) AS dep_date, CAST(hour(crs_dep_time) AS INTEGER) AS dep_hour,
+  received_at, count(*) AS added_departures
+  FROM departure_feed WHERE origin_airport IS NOT NULL AND crs_dep_time IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT origin_airport, dep_date, dep_hour, received_at, row_number() OVER w AS revision, added_departures,
+  sum(added_departures) OVER w AS departures
+FROM c WINDOW w AS (PARTITION BY origin_airport, dep_date, dep_hour ORDER BY received_at)
+"""
+
 # Reference SQL (DuckDB): the batch count the streamed hourly traffic must equal.
 STREAM_ORIGIN_HOURLY_TRAFFIC_SQL = """
 WITH p AS (SELECT origin_airport,

@@ -11,7 +11,8 @@ import pytest
 
 from skyledger.session import build_session
 
-RAW_TABLES = ["flights", "weather_obs", "airports", "airlines", "aircraft", "holidays", "scenarios"]
+RAW_TABLES = ["flights", "weather_obs", "airports", "airlines", "aircraft", "holidays", "scenarios",
+              "departure_feed", "aircraft_registry"]
 
 
 def _data_dir() -> str:
