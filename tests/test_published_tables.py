@@ -94,7 +94,12 @@ def test_model_jobs_run_side_by_side_and_train_what_they_need(spark, data_dir):
         assert {r.section for r in metrics.select("section").distinct().collect()} == {"classification", "confusion", "regression", "roc"}
         assert model_jobs.feature_importance(spark, root).count() == 15
         assert model_jobs.shap_dependence(spark, root).count() > 0
-        assert model_jobs.score_what_if_scenarios(spark, root).count() > 0
+        requests = read_raw(spark, root, "scenarios")
+        own = {(r.scenario_id, r.delay_probability_pct) for r in model_jobs.score_what_if_scenarios(spark, root).collect()}
+        sweep = model_jobs.scenario_sweep(spark, root)
+        assert sweep.count() == 110 * requests.select("scenario_id").distinct().count()
+        on_grid = sweep.join(requests, ["scenario_id", "turnaround_buffer_mins", "forecast_wind_speed"], "left_semi").collect()
+        assert {(r.scenario_id, r.delay_probability_pct) for r in on_grid} <= own
     finally:
         spark.conf.unset("skyledger.model.sizes")
         spark.conf.set("skyledger.lake.dir", inputs.lake_root(spark).removesuffix("-models"))
