@@ -2,16 +2,18 @@
 
 A page becomes the sequence of its text blocks: the runs of text between
 block-level tags, in page order. A block is described by hashed entries of its
-tag path (tag names and the words of class, id and role), hashed words, and its
-length, links and punctuation. Two LSTMs read the sequence forwards and
+tag path (tag names and the words of class, id and role), the hashes of all its
+words, scaled by the root of their number, and its length, links and punctuation. Two LSTMs read the sequence forwards and
 backwards, so each block is judged with the whole page in view, and the blocks
 labelled as content make the text.
 
 The network is trained on the pages themselves. ``MAX_TRAINING_PAGES`` pages, chosen by
 the hash of their id, give paragraphs and short texts, which are set in many
 layouts with known labels: semantic and plain containers, menus, side bars,
-notices, adverts, forms, comments and footers in varying order. Without pages it
-trains on its built-in phrases alone.
+notices, adverts, forms, comments and footers in varying order. Notices, adverts
+and comments of several built-in sentences also stand in plain tags, where only
+their words tell them from the story. Without pages it trains on its built-in
+phrases alone.
 
 Null and empty pages give an empty text. Scripts, styles, comments and other
 unseen parts are never blocks. Unclosed tags end with the page.
@@ -30,10 +32,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.common import read_table, texts
+from skyledger.llm.common import read_table, texts, word_hashes
 
 PATH_BUCKETS = 192
-WORD_BUCKETS = 64
+WORD_BUCKETS = 256
 N_MEASURES = 6
 INPUTS = PATH_BUCKETS + WORD_BUCKETS + N_MEASURES
 HIDDEN = 16
@@ -137,12 +139,15 @@ def _path_code(entry: str) -> int:
 def inputs(page: list[Block]) -> np.ndarray:
     """One row of features for each block."""
     out = np.zeros((len(page), INPUTS), np.float32)
-    for row, block in zip(out, page):
+    split = [block.text.split() for block in page]
+    n_words = np.array([len(words) for words in split], int)
+    codes = word_hashes(" ".join(word for words in split for word in words).lower().encode()) % np.uint64(WORD_BUCKETS)
+    at = np.repeat(np.arange(len(page)) * WORD_BUCKETS, n_words) + codes.astype(int)
+    counts = np.bincount(at, minlength=len(page) * WORD_BUCKETS).reshape(len(page), WORD_BUCKETS)
+    out[:, PATH_BUCKETS:PATH_BUCKETS + WORD_BUCKETS] = counts / np.sqrt(n_words)[:, None]
+    for row, block, words in zip(out, page, split):
         for entry in block.path:
             row[_path_code(entry)] = 1
-        words = block.text.split()
-        for word in words[:1] + words[-1:] if len(words) > 12 else words:
-            row[PATH_BUCKETS + zlib.crc32(word.lower().encode()) % WORD_BUCKETS] = 0.5
         size = len(block.text)
         row[-N_MEASURES:] = (np.log1p(len(words)) / 4, min(1.0, block.linked / size), size / len(words) / 10,
                              sum(map(block.text.count, ".,;:!?")) / len(words), block.text[-1] in ".!?:\"'", len(words) < 4)
@@ -273,6 +278,31 @@ PHRASES = ["Home", "About us", "Read more", "Contact", "Privacy policy", "Sign u
            "Researchers measured the temperature of the lake every hour for two years.",
            "In the end, nobody could say who had left the gate open."]
 
+#: Sentences that mark a text as no part of the story, whatever its tags.
+TELLING = [
+    ["We use cookies and similar technologies to improve this site.", "You can change your cookie settings at any time.",
+     "By continuing to browse you accept our privacy policy.", "Some cookies are necessary for the website to work.",
+     "Our partners store and access information on your device to show personalised ads.", "Please accept or reject all cookies."],
+    ["Subscribe to our newsletter and never miss a story.", "Enter your email address to sign up for free updates.",
+     "You can unsubscribe at any time.", "Already a subscriber? Log in to your account.", "Support our journalism with a subscription."],
+    ["Buy now and save up to 50 percent.", "Free shipping on all orders this week only.", "Click here to get your discount today.",
+     "Order online and get the best price.", "This offer is sponsored by our partner.", "Limited offer, shop the sale before it ends."],
+    ["Thanks for this article, I really enjoyed reading it.", "I totally agree with the comment above.", "Great post, thanks for sharing!",
+     "I disagree with the author, sorry.", "Does anyone else here have the same problem?", "Reply to this comment or report it."],
+    ["All rights reserved.", "No part of this website may be reproduced without written permission.",
+     "Use of this site means that you accept our terms of service.", "Copyright by the publisher and its licensors."],
+]
+#: Sentences of stories, in which the common words of the ones above occur as well.
+STORY = ["The first part of the story is about a man who sold his house and went to sea.", "It was not the best year for the farm, but they had enough.",
+         "She said that the site of the old church had been empty for a long time.", "You can see the mountains from here when the weather is good.",
+         "Some of them were there for an hour, and then they went home.", "Their second child was born in the same year as the war ended.",
+         "We do not know how this could happen, the minister said on Tuesday.", "The article was published after his death and is now all but forgotten.",
+         "Which of the two was right is still an open question.", "The price of bread went up by a third, and many people had to leave.",
+         "In the next few words he told us what he had seen and how it goes on.", "While the others were asleep, I read the letter again.",
+         "Nobody has used the road since, and grass has grown over it.", "The company may build more of these machines if the tests go well.",
+         "For this the water is heated first and then left to cool for a while.", "Our way led through a wood, over a bridge and past your mill."]
+PLAIN = ["p", "p", "div", "div|p", "div|div", "section|p"]
+
 
 def _path(spec: str) -> tuple[str, ...]:
     return tuple(x for element in spec.split("|") if element
@@ -303,21 +333,32 @@ def layouts(found: list[str], number: int = LAYOUTS, seed: int = SEED) -> tuple[
                     for _ in range(rng.integers(1, 9 if kind in ("menu", "comments", "side") else 3)):
                         add(spec, pick(found if kind in ("comments", "advert", "foot") or rng.random() < 0.2 else short), 0, linked)
 
+        def telling(around: str) -> None:
+            if rng.random() < 0.25:
+                kind, spec = TELLING[rng.integers(len(TELLING))], pick(PLAIN)
+                for _ in range(rng.integers(1, 3)):
+                    add(f"{around}|{spec}", " ".join(pick(kind) for _ in range(rng.integers(1, 8))), 0)
+
         wrapper = _path(pick(["", "", "", "div", 'div class="page wrapper"', 'div id="container"|div']))
         other([k for k in rng.permutation(["menu", "head", "notice", "advert", "side", "form"])])
+        telling("")
         spec = pick(CONTENT)
         if rng.random() < 0.8:
             add(f"{spec}|{pick(['h1', 'h1', 'header|h1', 'h2'])}", pick(short if rng.random() < 0.7 else found), 1)
         for _ in range(rng.integers(1, 1 + pick([3, 10, 30]))):
-            add(f"{spec}|{pick(INNER)}", pick(found), 1, rng.random() < 0.03)
+            text = pick(found) if rng.random() < 0.8 else " ".join(pick(STORY) for _ in range(rng.integers(1, 8)))
+            add(f"{spec}|{pick(INNER)}", text, 1, rng.random() < 0.03)
             if rng.random() < 0.03:
                 add(f"{spec}|{pick(OTHER['advert'] + OTHER['notice'] + OTHER['side'])}", pick(found), 0, rng.random() < 0.3)
             if rng.random() < 0.05:  # text that stands in the container itself
                 add(spec or "div", pick(found), 1)
+            if rng.random() < 0.1:
+                telling(spec)
         if rng.random() < 0.3:
             inside = pick(OTHER["comments"])
             for _ in range(rng.integers(1, 8)):
                 add(f"{spec}|{inside}", pick(found), 0)
+        telling("")
         other([k for k in rng.permutation(["comments", "side", "form", "notice", "advert"])] + ["foot"])
         pages.append(inputs([b for b, _ in rows]))
         labels.append(np.array([y for _, y in rows], np.float32))
