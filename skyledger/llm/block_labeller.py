@@ -372,7 +372,7 @@ def train(pages: DataFrame, page_id: str = "page_id", page: str = "html", max_pa
 
     @F.arrow_udf("array<string>")
     def some(values: pa.Array) -> pa.Array:
-        return pa.array([[b.text[:400] for b in blocks(t)[:12]] for t in texts(values)], pa.list_(pa.string()))
+        return pa.array([[b.text for b in blocks(t)] for t in texts(values)], pa.list_(pa.string()))
 
     rows = (pages.select(F.col(page_id).alias("page_id"), F.col(page).alias("html"))
             .join(F.broadcast(chosen), "page_id").select("page_id", some("html").alias("found")).collect())  # max_pages rows
