@@ -2,9 +2,12 @@
 
 Repetitive text compresses far better than prose of its length, random text
 far worse. The ratio (zstandard bytes over UTF-8 bytes) is taken of the whole
-document and of each full chunk of ``CHUNK_BYTES``. Short texts compress less,
-so the accepted band depends on the length. A document is kept when its own
-ratio lies in its band and at most ``MAX_BAD_CHUNKS`` of its chunks leave theirs.
+document and of its chunks, once for each size of ``CHUNK_BYTES``: small chunks
+find short runs of noise, large ones passages that repeat at a distance. The last
+chunk is what remains, so every byte is tested. Short texts compress less, so the
+accepted band depends on the length. A document is kept when its own ratio lies
+in its band and, at every chunk size, at most ``MAX_BAD_CHUNKS`` of its bytes lie
+in chunks that leave theirs.
 
 Null and empty texts have no words and fail the base rules.
 """
@@ -26,7 +29,7 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 LEVEL = 3
-CHUNK_BYTES = 4096
+CHUNK_BYTES = (256, 1024, 4096)
 MAX_BAD_CHUNKS = 0.25
 #: Bytes from which a band holds, and the least and largest accepted ratio, for prose in alphabetic scripts.
 BANDS = [
@@ -70,18 +73,25 @@ def in_band(size: int, compressed: int, bands: list[tuple[int, float, float]] =
     return least * size <= compressed <= most * size
 
 
+def bad_share(data: bytes, chunk: int, compressor: zstandard.ZstdCompressor) -> float:
+    """Share of the bytes that lie in chunks outside their band; 0 for a text of one chunk, which is judged as a whole."""
+    if len(data) <= chunk:
+        return 0.0
+    chunks = [data[i:i + chunk] for i in range(0, len(data), chunk)]
+    return sum(len(x) for x in chunks if not in_band(len(x), len(compressor.compress(x)))) / len(data)
+
+
 def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     """n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, ratio, bad_chunks, in_bands of one text."""
     text = text or ""
     data = text.encode()
     words = word_hashes(data)
     n_spaces = len(data) - len(data.translate(None, SPACE_BYTES))
-    chunks = [data[i:i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    bad = sum(not in_band(CHUNK_BYTES, len(compressor.compress(x))) for x in chunks)
+    bad = max(bad_share(data, chunk, compressor) for chunk in CHUNK_BYTES)
     size = len(compressor.compress(data))
     return (len(words), len(text) - n_spaces, len(data) - len(data.translate(None, SYMBOLS)), repeated_lines(text),
-            repeated_words(words), size / max(len(data), 1), bad / max(len(chunks), 1),
-            in_band(len(data), size) and bad <= MAX_BAD_CHUNKS * len(chunks))
+            repeated_words(words), size / max(len(data), 1), bad,
+            in_band(len(data), size) and bad <= MAX_BAD_CHUNKS)
 
 
 _FIELDS = {"n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64(), "n_dup_lines": pa.int64(),
