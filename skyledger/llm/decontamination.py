@@ -9,8 +9,9 @@ a passage looks into a block only when the sum of its words' largest impacts
 there reaches the threshold. This skips no segment that could.
 
 A retrieved item is verified: of the three-word runs of its question and of its
-answer a minimum share must occur in the document. Items without an answer of
-their own have the last third of their words as the answer.
+answer a minimum share must occur in the document. An item without an answer is
+verified by the runs of its whole text alone, so that a copy counts whichever
+part of the item it leaves out; its answer overlap is null.
 
 Words are compared in lower case without ASCII punctuation. Null and empty texts and
 items match nothing; repeated items are reported by each of their ids, in
@@ -66,11 +67,10 @@ class ItemIndex:
         items, segments, item_of = [], [], []
         for item_id, question, answer in sorted(rows, key=lambda r: (r[0], r[1] or "", r[2] or "")):
             words, own = plain_words(question), plain_words(answer)
-            cut = len(words) if len(own) else len(words) - len(words) // 3
             whole = np.concatenate([words, own])
             if not len(whole):
                 continue
-            runs = [shingle_hashes(part, RUN_WORDS) for part in (whole[:cut], whole[cut:])]
+            runs = [shingle_hashes(part, RUN_WORDS) for part in (words, own)]
             for part in np.array_split(whole, -(-len(whole) // PASSAGE_WORDS)):
                 segments.append(part)
                 item_of.append(len(items))
@@ -142,8 +142,8 @@ class ItemIndex:
         out = []
         for i in found.tolist():
             item_id, question, answer = self.items[i]
-            shares = [float(np.isin(part, runs).mean()) if len(part) else 1.0 for part in (question, answer)]
-            if shares[0] >= MIN_QUESTION and shares[1] >= MIN_ANSWER:
+            shares = [float(np.isin(part, runs).mean()) if len(part) else None for part in (question, answer)]
+            if all(share is None or share >= least for share, least in zip(shares, (MIN_QUESTION, MIN_ANSWER))):
                 out.append({"item_id": item_id, "question_overlap": shares[0], "answer_overlap": shares[1]})
         return out
 
