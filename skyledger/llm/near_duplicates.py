@@ -1,4 +1,4 @@
-"""Near-duplicate documents: a Jaccard join of word shingles by a MinHash forest.
+"""Near-duplicate documents: a Jaccard join of word shingles by banded MinHash.
 
 Two documents are linked when the sets of their five-word shingles have a
 Jaccard similarity of at least ``THRESHOLD``. Groups are the connected
@@ -6,12 +6,12 @@ documents.
 
 1. Documents with the same words in the same order are copies; they are
    counted and go on as one.
-2. Each of ``TREES`` tries holds every text under a label of MinHash values. The
-   matched prefix is shortened from ``MAX_DEPTH`` values until two texts at the
-   threshold meet in at least one trie with probability ``RECALL``.
-3. Texts with equal prefixes are compared exactly, on their shingle sets. Large
+2. Every text has ``TREES`` bands of MinHash values, all of one length: the longest,
+   up to ``MAX_DEPTH``, with which two texts at the threshold agree in at least one
+   band with probability ``RECALL``.
+3. Texts with an equal band are compared exactly, on their shingle sets. Large
    buckets are dealt out in blocks, and each pair of blocks is a piece of work
-   of bounded size. A pair counts in the first trie in which it meets. Only sums
+   of bounded size. A pair counts in the first band in which it meets. Only sums
    of links and one row for each linked text leave a piece, never its pairs.
 4. Links are joined to groups by passing on the least label.
 
@@ -43,7 +43,7 @@ _SLICE = 2048
 
 
 def prefix_depth(threshold: float = THRESHOLD, recall: float = RECALL) -> int:
-    """The longest prefix with which two texts of similarity ``threshold`` meet in some trie often enough."""
+    """The longest prefix with which two texts of similarity ``threshold`` agree in some band often enough."""
     depth = MAX_DEPTH
     while depth > 1 and 1 - (1 - threshold ** depth) ** TREES < recall:
         depth -= 1
@@ -51,7 +51,7 @@ def prefix_depth(threshold: float = THRESHOLD, recall: float = RECALL) -> int:
 
 
 def labels(shingles: np.ndarray, depth: int) -> np.ndarray:
-    """For each trie the prefix of a text's label, ``depth`` MinHash values, as one 64-bit number."""
+    """The bands of a text, ``depth`` MinHash values each, as one 64-bit number for each band."""
     rng = np.random.default_rng(5)
     masks = rng.integers(0, 2**32, (TREES * depth, 1), dtype=np.uint32)
     factors = rng.integers(0, 2**32, (TREES * depth, 1), dtype=np.uint32) | np.uint32(1)
