@@ -4,6 +4,10 @@ Each stage takes ``(spark, docs, root)``, works on all documents that the stage
 kept, and returns those that go on with the columns of ``documents``; the last
 returns the index of the token files. ``run`` writes every stage's result to a
 new folder of the shared checkpoint directory and reads it back for the next.
+
+A document is known by its id and text together. Rows that share an id but hold
+different texts are different documents, and so are rows without an id; rows with
+the same id and text, or without an id and with the same text, are one.
 """
 
 from __future__ import annotations
@@ -25,11 +29,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return docs.filter((found["lang_pred"] != language_id.UNDETERMINED) & (found["score"] >= MIN_LANGUAGE_SCORE))
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Add ``_key``, a hash of id and text that is never null."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", F.col("doc_id").isNull(), "text"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the least id of every group of near duplicates, and one row of repeated ones."""
-    groups = near_duplicates.group_near_duplicates(docs)
-    kept = groups.filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the least id of every group of near duplicates, one without an id only if none has one."""
+    keyed = with_key(docs)
+    groups = near_duplicates.group_near_duplicates(keyed, "_key").select(F.col("doc_id").alias("_key"), "class_id").distinct()
+    ids = keyed.select("_key", "doc_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "_key"))
+    kept = groups.join(ids, "_key").groupBy("class_id").agg(first.alias("first")).select("first._key")
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -46,11 +58,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     document is rounded up or down by a seeded draw, which keeps the sums.
     """
     draw = F.pmod(F.xxhash64("doc_id", F.lit(source_mix.SEED + 1)), F.lit(1 << 20)) / (1 << 20)
-    copies = (source_mix.mix(docs).filter("taken > 0")
-              .select("doc_id", F.floor(F.col("taken") / F.col("size") + draw).cast("int").alias("_copies"))
-              .filter("_copies > 0").dropDuplicates(["doc_id"]))
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+    keyed = with_key(docs)
+    copies = (source_mix.mix(keyed, "_key").filter("taken > 0")
+              .select(F.col("doc_id").alias("_key"), F.floor(F.col("taken") / F.col("size") + draw).cast("int").alias("_copies"))
+              .filter("_copies > 0").dropDuplicates(["_key"]))
+    return (keyed.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .select(*docs.columns))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
