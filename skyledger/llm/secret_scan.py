@@ -127,7 +127,8 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ru
     each = [F.when(F.array_contains("rules", rule.kind) if query else F.col("text").rlike(rule.pattern),
                    spans(F.col("text"), rule, k)).otherwise(none)
             for k, (rule, query) in enumerate(zip(rules, queries))]
-    found = docs.join(small(wanted), "doc_id", "left").select("doc_id", F.array_sort(F.concat(*each)).alias("found"))
+    wanted = wanted.withColumnRenamed("doc_id", "wanted_id")  # rows without an id share one entry
+    found = docs.join(small(wanted), F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left").select("doc_id", F.array_sort(F.concat(*each)).alias("found"))
     return materialise(found, "secret-spans")  # so that no later use of the spans searches the texts again
 
 
