@@ -12,7 +12,8 @@ Null and empty texts have size 0 and take nothing. A null source is a source of
 its own, last in order. Equal quotients go to the source first in order, then
 to the lower shard. Rows with equal ids count as separate documents. An empty
 table gives an empty result. One row for each source and shard comes to the
-driver, at most ``MAX_SHARDS`` for a source whatever its size.
+driver, at most ``MAX_SHARDS`` for a source whatever its size. The driver's memory
+thus bounds the number of distinct sources: host names are fine, page addresses are not.
 """
 
 from __future__ import annotations
@@ -20,12 +21,13 @@ from __future__ import annotations
 import heapq
 import math
 import zlib
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.common import WORD_PATTERN, materialise, read_table
+from skyledger.llm.common import WORD_PATTERN, materialise, read_table, small
 
 BLOCK_WORDS = 64
 #: Words of a source for each of its shards, until it has MAX_SHARDS.
@@ -104,13 +106,14 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
         [(r.source, i, s, t, min(MAX_SHARDS, math.ceil(s / SHARD_WORDS) or 1))
          for i, (r, s, t) in enumerate(zip(sources, sizes, targets))],
         "source string, source_no int, source_size long, target double, shards int").withColumnRenamed("source", "name")
-    placed = (sized.join(F.broadcast(per_source), F.col("source").eqNullSafe(F.col("name")))  # one row for each source
+    placed = (sized.join(small(per_source), F.col("source").eqNullSafe(F.col("name")))
               .withColumn("order", F.xxhash64("doc_id", F.lit(seed)))
               .withColumn("shard", F.pmod(F.col("order"), F.col("shards")).cast("int")))
     shards = sorted(placed.groupBy("source_no", "shard").agg(F.sum("size").alias("size")).collect())
+    own_shards = {i: list(rows) for i, rows in groupby(shards, key=lambda r: r.source_no)}
     plan = []
     for i, quota in enumerate(quotas):
-        own = [r for r in shards if r.source_no == i]
+        own = own_shards[i]
         for r, won in zip(own, apportion([r["size"] for r in own], quota)):
             blocks = math.ceil(r["size"] / BLOCK_WORDS) or 1
             won = min(won, MAX_REPEATS * blocks)
@@ -119,7 +122,7 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     before = (Window.partitionBy("source_no", "shard").orderBy("order", "doc_id", "size")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (placed.withColumn("end", F.sum("size").over(before))
-            .join(F.broadcast(drawn), ["source_no", "shard"])  # at most MAX_SHARDS rows for each source
+            .join(small(drawn), ["source_no", "shard"])
             .select("doc_id", "size", "source_size", "target",
                     (F.col("rounds") * F.col("size") + _drawn(F.col("end")) - _drawn(F.col("end") - F.col("size")))
                     .alias("taken")))
