@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.session import ensure_checkpoint_dir
@@ -112,3 +112,14 @@ BROADCAST_ROWS = 1_000_000
 def small(df: DataFrame) -> DataFrame:
     """Mark a table of short rows for a broadcast join if a count shows that it is small; else leave the join to Spark."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once and give its rows a ``number``, from 0 on without gaps."""
+    rows = materialise(df.withColumn("_row", F.monotonically_increasing_id()), name)
+    part = F.shiftright("_row", 33)  # such an id holds the partition, then the row in it
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one short row for each partition
+    starts = (rows.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
+              .select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")))
+    return (rows.withColumn("_part", part).join(small(starts), "_part")
+            .withColumn("number", F.col("_start") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))).drop("_part", "_row", "_start"))

@@ -14,6 +14,7 @@ every document is ``und``.
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -37,10 +38,10 @@ _lower: list[np.ndarray] = []
 
 
 def _lower_letters() -> np.ndarray:
-    """For each code point of the first two planes its lower-case letter, or a blank for what is no letter."""
+    """For each code point its lower-case letter, or a blank for what is no letter."""
     if not _lower:
-        table = np.full(0x20000, _BLANK, np.int64)
-        for code in range(0x20000):
+        table = np.full(sys.maxunicode + 1, _BLANK, np.int64)
+        for code in range(sys.maxunicode + 1):
             letter = chr(code)
             if letter.isalpha():
                 table[code] = ord(letter.lower()[0])
@@ -52,7 +53,7 @@ def ngrams(text: str) -> np.ndarray:
     """Every n-gram of one to three characters, its code points packed in 21 bits each; words have a blank around them."""
     codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
     c = np.full(len(codes) + 2, _BLANK, np.int64)
-    c[1:-1] = _lower_letters()[np.minimum(codes, 0x1FFFF)]
+    c[1:-1] = _lower_letters()[codes]
     letter = c != _BLANK
     if not letter.any():
         return np.empty(0, np.int64)
@@ -160,7 +161,10 @@ def identify(text: Column, profiles: Profiles) -> Column:
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
-    """Language and score of every document, with profiles learned outside the held-out fold."""
+    """Language and score of every document, with profiles learned outside the held-out fold.
+
+    A document without an id is in no fold: its ``held_out`` is null, and nothing is learned from it.
+    """
     docs = read_table(spark, root, "documents")
     held_out = fold(F.col("doc_id")) == 2
     profiles = Profiles.collect(fit_profiles(docs.filter(~held_out)))

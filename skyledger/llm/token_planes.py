@@ -14,8 +14,8 @@ document its id (signed 64-bit) and number of ids (unsigned 64-bit); the frames.
 Shards hold ranges of document ids in ascending order. Spark writes them as
 rows (shard, file), so any storage that Spark can write to will do, and a
 task that is run again replaces its rows. Null and empty texts have the end id
-alone; documents with equal ids stay next to each other; rows without an id
-are refused.
+alone; documents with equal ids stay next to each other; documents without an
+id come last, in the order of their texts, and have ``NO_ID`` in the index.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from skyledger.llm.common import columns_of, materialise, read_table
 
 MAGIC = b"TPL1"
+#: Stands in a file's document index for a missing document id.
+NO_ID = -2**63
 CHUNK_IDS = 1 << 16
 #: A shard file is closed when it holds this many ids, or after the document that passes it.
 SHARD_IDS = 1 << 22
@@ -174,9 +176,7 @@ def write_shards(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
 
         for batch in batches:
             for part, i, t in columns_of(batch, "part", "doc_id", "text"):
-                if i is None:
-                    raise ValueError("a document without an id has no place in the order")
-                waiting.append((i, encode_text(t) + end))
+                waiting.append((NO_ID if i is None else i, encode_text(t) + end))
                 size += len(waiting[-1][1]) // PLANES
                 if size >= SHARD_IDS:
                     yield closed()
@@ -184,8 +184,9 @@ def write_shards(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
         if waiting:
             yield closed()
 
+    order = F.asc_nulls_last("doc_id"), F.when(F.col("doc_id").isNull(), F.col("text")).asc()
     ordered = (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+               .repartitionByRange(*order).sortWithinPartitions(*order)
                .select(F.spark_partition_id().alias("part"), "doc_id", "text"))
     return materialise(ordered.mapInArrow(encode, "part int, shard int, n_ids long, file binary"), "token-shards")
 
@@ -205,7 +206,8 @@ def read_shards(shards: DataFrame) -> DataFrame:
     before = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)  # one short row for each file
     starts = shards.select("part", "shard", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start"))
     return (shards.join(starts, ["part", "shard"]).select("start", "file")
-            .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
+            .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
 
 
 def tokenizer_path(folder: str | None = None) -> str:
