@@ -37,10 +37,14 @@ UNDETERMINED = "und"
 LEAST = 100
 LONGEST = 5
 TOP = 2000
+#: Shares of a hot language that rank their phrases on their own before the final ranking.
+RANK_SALTS = 32
 #: A block is closed by the document with which it reaches this many bytes of text.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 20
 #: Different words that a task counts before it passes them on.
 KEPT_WORDS = 400_000
+#: Occurrences that a task sorts at a time to count them.
+SORTED_KEYS = 1 << 21
 #: With at most this many frequent phrases of a length every task gets them all; else each block gets its own.
 SHARED_PHRASES = 4_000_000
 
@@ -187,11 +191,22 @@ def key_counts(blocks: DataFrame) -> DataFrame:
     """(key, n) over all blocks."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+
+        def counted() -> pa.RecordBatch:
+            keys, n = np.unique(np.concatenate(waiting), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+
         for batch in batches:
             for row in range(batch.num_rows):
                 keys = np.frombuffer(batch["keys"][row].as_py(), np.int64)
-                keys, n = np.unique(keys[keys != 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+                waiting.append(keys[keys != 0])
+                size += len(waiting[-1])
+                if size >= SORTED_KEYS:
+                    yield counted()
+                    waiting, size = [], 0
+        if waiting:
+            yield counted()
 
     return blocks.select("keys").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -272,8 +287,10 @@ def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, to
               .withColumn("worst", worst_cut(F.col("n"), F.col("total"), F.col("firsts"), F.col("lasts")))
               .select("lang", F.concat_ws(" ", "words").alias("phrase"), F.col("n").alias("a"), "worst.l", "worst.r",
                       F.col("total").alias("n"), "worst.score"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    order = F.desc("score"), F.desc("a"), F.asc("phrase")
+    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(RANK_SALTS))).orderBy(*order)
+    return (scored.withColumn("part_rank", F.row_number().over(part)).filter(F.col("part_rank") <= top)
+            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).filter(F.col("rank") <= top)
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
 
 
