@@ -314,11 +314,12 @@ EARTH_RADIUS_MILES = 3958.8
 
 
 def great_circle_miles(lat1: str, lon1: str, lat2: str, lon2: str) -> F.Column:
-    """Haversine distance between two points given in degrees."""
+    """Haversine distance between two points given in degrees; null if a coordinate is null."""
     a, b = F.radians(F.col(lat1).cast("double")), F.radians(F.col(lat2).cast("double"))
     turn = F.radians(F.col(lon1).cast("double") - F.col(lon2).cast("double"))
     h = F.pow(F.sin((a - b) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin(turn / 2), 2)
-    return 2 * EARTH_RADIUS_MILES * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
+    # Rounding can lift h above 1; least() would take 1 for a null.
+    return 2 * EARTH_RADIUS_MILES * F.asin(F.sqrt(F.when(h > 1, 1.0).otherwise(h)))
 
 
 def route_distances(flights: DataFrame, airports: DataFrame, tolerance: float = 0.05) -> DataFrame:
@@ -346,9 +347,10 @@ def route_distances(flights: DataFrame, airports: DataFrame, tolerance: float =
 
 ROUTE_DISTANCES_SQL = f"""
 WITH legs AS (SELECT f.origin_airport, f.destination_airport, f.distance_miles,
+  CASE WHEN o.latitude + o.longitude + d.latitude + d.longitude IS NOT NULL THEN
   2 * {EARTH_RADIUS_MILES} * asin(sqrt(least(1, sin(radians(o.latitude::DOUBLE - d.latitude::DOUBLE) / 2) ** 2
     + cos(radians(o.latitude::DOUBLE)) * cos(radians(d.latitude::DOUBLE))
-    * sin(radians(o.longitude::DOUBLE - d.longitude::DOUBLE) / 2) ** 2))) AS g
+    * sin(radians(o.longitude::DOUBLE - d.longitude::DOUBLE) / 2) ** 2))) END AS g
   FROM flights f JOIN (SELECT DISTINCT airport_code, latitude, longitude FROM airports) o ON o.airport_code = f.origin_airport
   JOIN (SELECT DISTINCT airport_code, latitude, longitude FROM airports) d ON d.airport_code = f.destination_airport)
 SELECT origin_airport, destination_airport, count(*) AS flight_count, min(g) AS great_circle_miles,
@@ -426,6 +428,13 @@ def hub_of(cleaned: DataFrame) -> str | None:
     return row["origin_airport"] if row else None
 
 
+DEFAULT_HUB = "ORD"
+
+
+def closure_hub(legs: DataFrame, preferred: str = DEFAULT_HUB) -> str | None:
+    """The hub to close: ``preferred`` if any leg touches it, else the busiest origin."""
+    touched = legs.filter((F.col("origin_airport") == preferred) | (F.col("destination_airport") == preferred))
+    return hub_of(legs) if touched.isEmpty() else preferred
 
 
 def _clean_sql(body: str) -> str:
@@ -433,7 +442,7 @@ def _clean_sql(body: str) -> str:
     return "WITH " + CLEAN_FLIGHTS_SQL + body
 
 
-# Reference SQL (DuckDB) of the edge table and of the closure queries at the busiest origin.
+# Reference SQL (DuckDB) of the edge table and of the closure queries at the default hub.
 ROUTE_EDGES_SQL = _clean_sql("""
 SELECT origin_airport, destination_airport, count(*) AS flight_count, avg(arr_delay_mins) AS avg_delay,
   arg_min(distance_miles, _row_order) FILTER (WHERE distance_miles IS NOT NULL) AS distance
@@ -441,7 +450,8 @@ FROM clean_flights GROUP BY 1, 2
 """)
 
 _CLOSURE_SQL = """
-, hub AS (SELECT origin_airport AS h FROM clean_flights GROUP BY 1 ORDER BY count(*) DESC, origin_airport LIMIT 1),
+, hub AS (SELECT CASE WHEN EXISTS (SELECT 1 FROM clean_flights WHERE 'ORD' IN (origin_airport, destination_airport)) THEN 'ORD'
+  ELSE (SELECT origin_airport FROM clean_flights GROUP BY 1 ORDER BY count(*) DESC, origin_airport LIMIT 1) END AS h),
 win AS (SELECT * FROM clean_flights WHERE month = 7 OR NOT EXISTS (SELECT 1 FROM clean_flights WHERE month = 7)),
 direct AS (SELECT win.* FROM win, hub WHERE (origin_airport = h OR destination_airport = h)
            AND scheduled_dep_hour >= 14 AND scheduled_dep_hour < 18)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
@@ -144,45 +145,60 @@ DEFAULT_SIZES = {
 }
 # Encoded training rows in each partition: growing trees takes thousands of short passes over them.
 ROWS_PER_PARTITION = 25_000
+# A forest is grown as this many smaller ones at a time, since one fit alone keeps few cores busy.
+FOREST_PARTS = 8
 MODELS = ("forest", "boosted", "regressor")
 
 
+def forest_fits(estimator, rows: DataFrame, trees: int, seed: int) -> list:
+    """Fits of the smaller forests that together have ``trees`` trees, each with a seed of its own."""
+    parts = min(FOREST_PARTS, trees)
+    sizes = [trees // parts + (k < trees % parts) for k in range(parts)]
+    return [lambda n=n, k=k: estimator.fit(rows, {estimator.numTrees: n, estimator.seed: seed + k}) for k, n in enumerate(sizes)]
+
+
 def train_models(train: DataFrame, sizes: dict | None = None, seed: int = 42,
                  models: tuple[str, ...] = MODELS) -> dict:
-    """Fit preprocessing and the models asked for: forest and boosted classifiers, delay regressor.
+    """Fit preprocessing and the models asked for, side by side: forest and boosted classifiers, delay regressor.
 
-    The sizes alone decide the models. The driver holds every node of a forest,
-    so its heap must suit them.
+    A forest is a list of smaller forests, whose trees vote together. The sizes
+    alone decide the models. The driver holds every node of a forest, so its
+    heap must suit them.
     """
     s = dict(DEFAULT_SIZES, **(sizes or {}))
     prep, names = preprocessing(train)
     encoded = class_weights(prep.transform(train), "is_delayed_15m").select(
         "features", F.col("is_delayed_15m").cast("double").alias("label"), "weight",
         F.col("arr_delay_mins").cast("double").alias("minutes"))
+    encoded = encoded.withColumn("bweight", F.when(F.col("label") == 1.0, s["boost_positive_weight"]).otherwise(1.0))
     encoded = encoded.repartition(train.count() // ROWS_PER_PARTITION + 1).cache()
-    bundle = {"preprocessing": prep, "feature_names": names, "cutoff": DEFAULT_CUTOFF}
-    if "forest" in models:
-        bundle["forest"] = RandomForestClassifier(
-            numTrees=s["forest_trees"], maxDepth=s["forest_depth"], minInstancesPerNode=s["forest_min_leaf"],
-            featureSubsetStrategy="sqrt", weightCol="weight", seed=seed, labelCol="label",
-            maxMemoryInMB=s["split_stats_mb"]).fit(encoded)
-    if "boosted" in models:
-        weight = F.when(F.col("label") == 1.0, s["boost_positive_weight"]).otherwise(1.0)
-        bundle["boosted"] = GBTClassifier(
+    encoded.count()
+    fits = {}
+    if "boosted" in models:  # the longest, so it starts first
+        fits["boosted"] = [lambda: GBTClassifier(
             maxIter=s["boost_rounds"], maxDepth=s["boost_depth"], stepSize=s["boost_rate"],
             subsamplingRate=s["boost_subsample"], featureSubsetStrategy=str(s["boost_subsample"]),
-            weightCol="bweight", seed=seed, labelCol="label",
-            maxMemoryInMB=s["split_stats_mb"]).fit(encoded.withColumn("bweight", weight))
+            weightCol="bweight", seed=seed, labelCol="label", maxMemoryInMB=s["split_stats_mb"]).fit(encoded)]
     if "regressor" in models:
-        bundle["regressor"] = RandomForestRegressor(
-            numTrees=s["regressor_trees"], maxDepth=s["regressor_depth"], minInstancesPerNode=s["regressor_min_leaf"],
-            featureSubsetStrategy="all", seed=seed, labelCol="minutes", maxMemoryInMB=s["split_stats_mb"]).fit(encoded)
+        fits["regressor"] = forest_fits(RandomForestRegressor(
+            maxDepth=s["regressor_depth"], minInstancesPerNode=s["regressor_min_leaf"], featureSubsetStrategy="all",
+            labelCol="minutes", maxMemoryInMB=s["split_stats_mb"]), encoded, s["regressor_trees"], seed)
+    if "forest" in models:
+        fits["forest"] = forest_fits(RandomForestClassifier(
+            maxDepth=s["forest_depth"], minInstancesPerNode=s["forest_min_leaf"], featureSubsetStrategy="sqrt",
+            weightCol="weight", labelCol="label", maxMemoryInMB=s["split_stats_mb"]), encoded, s["forest_trees"], seed)
+    with ThreadPoolExecutor(FOREST_PARTS + 1) as pool:
+        running = {name: [pool.submit(fit) for fit in parts] for name, parts in fits.items()}
+        bundle = {name: [f.result() for f in parts] for name, parts in running.items()}
     encoded.unpersist()
-    return bundle
+    if "boosted" in bundle:
+        bundle["boosted"], = bundle["boosted"]
+    return bundle | {"preprocessing": prep, "feature_names": names, "cutoff": DEFAULT_CUTOFF}
 
 
 LOADERS = {"preprocessing": PipelineModel, "forest": RandomForestClassificationModel,
            "boosted": GBTClassificationModel, "regressor": RandomForestRegressionModel}
+FORESTS = ("forest", "regressor")
 
 
 def save_bundle(bundle: dict, path: str) -> str:
@@ -192,15 +208,27 @@ def save_bundle(bundle: dict, path: str) -> str:
     """
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     parts = [key for key in LOADERS if bundle.get(key) is not None]
+    counts = {}
     for key in parts:
-        bundle[key].write().save(f"{path}/{version}/{key}")
+        models = bundle[key] if isinstance(bundle[key], list) else [bundle[key]]
+        counts[key] = len(models)
+        for k, model in enumerate(models):
+            model.write().save(f"{path}/{version}/{key}/{k}" if key in FORESTS else f"{path}/{version}/{key}")
     spark = SparkSession.getActiveSession()
-    meta = json.dumps({"version": version, "parts": parts, "feature_names": bundle["feature_names"],
+    meta = json.dumps({"version": version, "parts": parts, "counts": counts, "feature_names": bundle["feature_names"],
                        "cutoff": bundle["cutoff"]})
     spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.text(f"{path}/{version}/meta")
     return f"{path}/{version}"
 
 
+def load_version(spark: SparkSession, where: str, models: tuple[str, ...] = MODELS) -> dict:
+    """Load ``models`` from the folder of one saved version."""
+    meta = json.loads(spark.read.text(f"{where}/meta").first()[0])
+    bundle = {k: [LOADERS[k].load(f"{where}/{k}/{i}") for i in range(meta["counts"][k])] if k in FORESTS
+              else LOADERS[k].load(f"{where}/{k}") for k in ("preprocessing", *models)}
+    return bundle | {"feature_names": meta["feature_names"], "cutoff": meta["cutoff"] or DEFAULT_CUTOFF, "path": where}
+
+
 def load_bundle(spark: SparkSession, path: str, models: tuple[str, ...] = MODELS) -> dict | None:
     """Load the newest complete version that has all of ``models``; None if there is none."""
     try:
@@ -209,18 +237,30 @@ def load_bundle(spark: SparkSession, path: str, models: tuple[str, ...] = MODELS
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    found = [m for m in map(json.loads, (r[0] for r in rows)) if set(models) <= set(m["parts"])]
-    if not found:
-        return None
-    meta = max(found, key=lambda m: m["version"])
-    where = f"{path}/{meta['version']}"
-    bundle = {k: LOADERS[k].load(f"{where}/{k}") for k in ("preprocessing", *models)}
-    return bundle | {"feature_names": meta["feature_names"], "cutoff": meta["cutoff"] or DEFAULT_CUTOFF, "path": where}
+    found = [m["version"] for m in map(json.loads, (r[0] for r in rows)) if set(models) <= set(m["parts"])]
+    return load_version(spark, f"{path}/{max(found)}", models) if found else None
+
+
+def ensemble_mean(models: list, encoded: DataFrame, out: str, value) -> DataFrame:
+    """Mean over all trees of the models, from ``value`` of what each model adds to the rows."""
+    trees = sum(m.getNumTrees for m in models)
+    scored, total = encoded, F.lit(0.0)
+    for k, model in enumerate(models):
+        added = set(model.transform(encoded.limit(0)).columns) - set(encoded.columns)
+        scored = model.transform(scored).withColumn(f"_{out}{k}", value()).drop(*added)
+        total = total + F.col(f"_{out}{k}") * (model.getNumTrees / trees)
+    return scored.withColumn(out, total).drop(*[f"_{out}{k}" for k in range(len(models))])
 
 
 def positive_probability(model, encoded: DataFrame, out: str = "p") -> DataFrame:
-    return model.transform(encoded).withColumn(out, vector_to_array("probability")[1]) \
-        .drop("rawPrediction", "probability", "prediction")
+    """Add the probability of the positive class by one classifier, or by a forest given as a list."""
+    return ensemble_mean(model, encoded, out, lambda: vector_to_array("probability")[1]) if isinstance(model, list) else (
+        model.transform(encoded).withColumn(out, vector_to_array("probability")[1]).drop("rawPrediction", "probability", "prediction"))
+
+
+def predicted_minutes(model: list, encoded: DataFrame, out: str = "f") -> DataFrame:
+    """Add the delay minutes that a regression forest expects."""
+    return ensemble_mean(model, encoded, out, lambda: F.col("prediction"))
 
 
 def threshold_sweep(scored: DataFrame, score: str = "score", label: str = "label",
@@ -445,7 +485,7 @@ def score(df: DataFrame, bundle: dict, keep: list[str]) -> DataFrame:
     scored = positive_probability(bundle["forest"], encoded)
     regressor = bundle.get("regressor")
     if regressor is not None:
-        scored = regressor.transform(scored).withColumnRenamed("prediction", "_minutes")
+        scored = predicted_minutes(regressor, scored, "_minutes")
         minutes = F.greatest(F.lit(15.0), F.col("_minutes"))
     else:
         minutes = F.lit(25.0)
@@ -502,7 +542,8 @@ def scenario_grid(scenarios: DataFrame) -> DataFrame:
 
 def feature_importance(bundle: dict, k: int = 15, model: str = "forest") -> list[tuple[str, float]]:
     """The k encoded features with the largest impurity importance (ties by name)."""
-    imp = bundle[model].featureImportances.toArray()
+    parts = bundle[model] if isinstance(bundle[model], list) else [bundle[model]]
+    imp = sum(m.featureImportances.toArray() * m.getNumTrees for m in parts) / sum(m.getNumTrees for m in parts)
     names = bundle["feature_names"]
     ranked = sorted(zip(names, [float(v) for v in imp]), key=lambda t: (-t[1], t[0]))
     return ranked[:k]

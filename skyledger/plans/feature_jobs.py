@@ -21,14 +21,19 @@ FEATURE_COLUMNS = [
 ]
 
 
-def feature_table(clean: DataFrame, metrics: DataFrame | None, holidays: list[str] | None = None) -> DataFrame:
-    """The 58-column pre-flight feature table (plus the table-order key when present)."""
+def feature_table(clean: DataFrame, metrics: DataFrame | None, holidays: list[str] | None = None,
+                  history: DataFrame | None = None) -> DataFrame:
+    """The 58-column pre-flight feature table (plus the table-order key when present).
+
+    Delay rates of carriers and routes are learned from ``history``, by default from all of ``clean``.
+    """
+    history = clean if history is None else history
     legs = fe.calendar_flags(clean, holidays)
     legs = fe.with_origin_hourly_traffic(legs)
-    legs = fe.with_carrier_delay_rate(legs, clean)
+    legs = fe.with_carrier_delay_rate(legs, history)
     legs = fe.weather_features(legs)
     legs = fe.interaction_features(legs)
-    legs = fe.with_carrier_route_risk(legs, clean)
+    legs = fe.with_carrier_route_risk(legs, history)
     if metrics is None:
         legs = legs.withColumns({
             "origin_betweenness_centrality": F.lit(0.05), "origin_pagerank": F.lit(0.10),
@@ -127,14 +132,14 @@ def route_distances(spark: SparkSession, root: str) -> DataFrame:
 
 
 def closure_impact(spark: SparkSession, root: str, airport: str | None = None) -> DataFrame:
-    """Closure exposure at ``airport`` (default: the busiest origin in the data)."""
+    """Closure exposure at ``airport``, by default the usual hub or, where no leg touches it, the busiest origin."""
     clean = published_cleaned(spark, root)
-    return gr.closure_impact(clean, airport=airport or gr.hub_of(clean))
+    return gr.closure_impact(clean, airport=airport or gr.closure_hub(clean))
 
 
 def same_day_cascade(spark: SparkSession, root: str, airport: str | None = None) -> DataFrame:
     clean = published_cleaned(spark, root)
-    return gr.same_day_cascade(clean, airport=airport or gr.hub_of(clean))
+    return gr.same_day_cascade(clean, airport=airport or gr.closure_hub(clean))
 
 
 def daily_series(spark: SparkSession, root: str) -> DataFrame:
@@ -150,9 +155,10 @@ def fit_hub_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hub_forecast(spark: SparkSession, root: str) -> DataFrame:
-    daily = gr.materialize(tsr.daily_series(cleaned(spark, root)))
-    last = daily.agg(F.max("flight_date")).first()[0]
-    return tsr.forecast_hubs(daily, last)
+    """The 14 days after the last flight date of all legs, those without an origin included."""
+    clean = published_cleaned(spark, root)
+    last = clean.agg(F.max("flight_date")).first()[0]
+    return tsr.forecast_hubs(gr.materialize(tsr.daily_series(clean)), last)
 
 
 def forecast_hub_capacity(spark: SparkSession, root: str) -> DataFrame:

@@ -19,16 +19,20 @@ from skyledger.functions.sql import r as sql_round
 from skyledger.operators import explain, ml
 from skyledger.operators.cleaning import CLEAN_FLIGHTS_SQL
 from skyledger.plans.feature_jobs import feature_table, graph_metrics
-from skyledger.plans.inputs import cleaned, publish, published_cleaned, raw
+from skyledger.plans.inputs import CLEANED_SOURCES, cleaned, made_once, publish, published_cleaned, raw
 from skyledger.session import lake_root
 
 log = logging.getLogger(__name__)
 
 
 def features(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table with graph centralities (and the table-order key)."""
-    clean = published_cleaned(spark, root)
-    return feature_table(clean, graph_metrics(spark, root, clean))
+    """The feature table with graph centralities (and the table-order key), written once for the same feeds."""
+
+    def make() -> DataFrame:
+        clean = published_cleaned(spark, root)
+        return feature_table(clean, graph_metrics(spark, root, clean))
+
+    return made_once(spark, root, "flight_features", CLEANED_SOURCES, make)
 
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -197,9 +201,9 @@ def model_sizes(spark: SparkSession, sizes: dict | None = None) -> dict:
 TUNING_SHARE = 0.1
 
 
-def model_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Flown feature rows with their ``split``: 'train', 'tune' or 'test'."""
-    return ml.stratified_split(features(spark, root).filter(F.col("cancelled_flag") == 0), tune=TUNING_SHARE)
+def model_rows(table: DataFrame) -> DataFrame:
+    """Flown rows of a feature table with their ``split``: 'train', 'tune' or 'test'."""
+    return ml.stratified_split(table.filter(F.col("cancelled_flag") == 0), tune=TUNING_SHARE)
 
 
 def encoded_part(bundle: dict, rows: DataFrame, split: str) -> DataFrame:
@@ -209,72 +213,79 @@ def encoded_part(bundle: dict, rows: DataFrame, split: str) -> DataFrame:
         "features", F.col("is_delayed_15m").alias("label"), F.col("arr_delay_mins").alias("y"))
 
 
-def train_delay_models(spark: SparkSession, root: str, sizes: dict | None = None) -> DataFrame:
-    """Train on the train split, choose the cutoff on the tuning split, save the bundle.
+def fit_models(rows: DataFrame, sizes: dict, models: tuple[str, ...] = ml.MODELS) -> dict:
+    """Train the models asked for on the train split, and choose the forest's cutoff on the tuning split."""
+    bundle = ml.train_models(rows.filter(F.col("split") == "train").select(*ml.TRAINING_COLUMNS), sizes, models=models)
+    if "forest" in models:
+        tuning = ml.positive_probability(bundle["forest"], encoded_part(bundle, rows, "tune"), "score")
+        bundle["cutoff"] = ml.chosen_cutoff(ml.threshold_sweep(tuning).collect())
+    return bundle
+
+
+def train_on(table: DataFrame, path: str, sizes: dict) -> tuple[DataFrame, str]:
+    """Train all models on a feature table and save them as a new version under ``path``.
 
-    Returns one row per model with its training rows and test-split scores.
+    Returns one row per model with its training rows and test-split scores, and the version's folder.
     """
-    sizes = model_sizes(spark, sizes)
-    split = model_rows(spark, root).cache()
-    train = split.filter(F.col("split") == "train").select(*ml.TRAINING_COLUMNS)
-    bundle = ml.train_models(train, sizes)
-    tuning = ml.positive_probability(bundle["forest"], encoded_part(bundle, split, "tune"), "score")
-    bundle["cutoff"] = ml.chosen_cutoff(ml.threshold_sweep(tuning).collect())
-    encoded = encoded_part(bundle, split, "test")
-    scored = ml.positive_probability(bundle["forest"], encoded, "score").cache()
-    ml.save_bundle(bundle, _model_path(spark, root))
-    n_train = train.count()
+    spark = table.sparkSession
+    rows = model_rows(table).cache()
+    bundle = fit_models(rows, sizes)
+    saved = ml.save_bundle(bundle, path)
+    encoded = encoded_part(bundle, rows, "test").cache()
+    n_train = rows.filter(F.col("split") == "train").count()
     summary = []
     for name in ("forest", "boosted"):
-        s = scored if name == "forest" else ml.positive_probability(bundle[name], encoded, "score")
-        m = ml.classification_metrics(s, cutoff=bundle["cutoff"]).first()
+        m = ml.classification_metrics(ml.positive_probability(bundle[name], encoded, "score"), cutoff=bundle["cutoff"]).first()
         summary.append((name, n_train, float(bundle["cutoff"]), m["f1"], m["roc_auc"], None))
-    reg = bundle["regressor"].transform(encoded).withColumnRenamed("prediction", "f")
-    rm = ml.regression_metrics(reg).first()
+    rm = ml.regression_metrics(ml.predicted_minutes(bundle["regressor"], encoded)).first()
     summary.append(("regressor", n_train, None, None, None, rm["mae"]))
-    scored.unpersist()
-    split.unpersist()
+    encoded.unpersist()
+    rows.unpersist()
     return spark.createDataFrame(summary, "model string, training_rows long, cutoff double, test_f1 double, "
-                                          "test_roc_auc double, test_mae double")
+                                          "test_roc_auc double, test_mae double"), saved
 
 
-def bundle(spark: SparkSession, root: str, *models: str) -> dict:
-    """The newest saved bundle for ``root`` that has the models asked for, trained first when there is none.
+def train_delay_models(spark: SparkSession, root: str, sizes: dict | None = None) -> DataFrame:
+    """Train, tune and save all models; one row per model with its scores."""
+    return train_on(features(spark, root), _model_path(spark, root), model_sizes(spark, sizes))[0]
 
-    The boosted classifier is trained alone when it alone is wanted; the others are tuned and saved together.
-    """
+
+def bundle(spark: SparkSession, root: str, *models: str) -> dict:
+    """The newest saved bundle for ``root`` that has the models asked for; only these are trained first when there is none."""
     path = _model_path(spark, root)
     found = ml.load_bundle(spark, path, models)
     if found is None:
-        log.info("no saved models at %s; training", path)
-        if models == ("boosted",):
-            train = model_rows(spark, root).filter(F.col("split") == "train").select(*ml.TRAINING_COLUMNS)
-            ml.save_bundle(ml.train_models(train, model_sizes(spark), models=models), path)
-        else:
-            train_delay_models(spark, root)
+        log.info("no saved models at %s; training %s", path, ", ".join(models))
+        rows = model_rows(features(spark, root)).cache()
+        ml.save_bundle(fit_models(rows, model_sizes(spark), models), path)
+        rows.unpersist()
         found = ml.load_bundle(spark, path, models)
     return found
 
 
-def evaluate_delay_models(spark: SparkSession, root: str) -> DataFrame:
-    """Metrics of the saved models on the test split, in long form (section, name, value)."""
-    b = bundle(spark, root, "forest", "regressor")
-    encoded = encoded_part(b, model_rows(spark, root), "test").cache()
-    scored = ml.positive_probability(b["forest"], encoded, "score")
+def evaluate_on(table: DataFrame, b: dict) -> DataFrame:
+    """Metrics of saved models on the test split of a feature table, in long form (section, name, value)."""
+    spark = table.sparkSession
+    encoded = encoded_part(b, model_rows(table), "test").cache()
+    scored = ml.positive_probability(b["forest"], encoded, "score").cache()
     out = []
     m = ml.classification_metrics(scored, cutoff=b["cutoff"]).first().asDict()
     out += [("classification", k, float(v)) for k, v in m.items()]
     for r in ml.confusion_matrix(scored).collect():
         out.append(("confusion", f"actual_{r['actual']}_predicted_{r['predicted']}", float(r["count"])))
-    reg = b["regressor"].transform(encoded).withColumnRenamed("prediction", "f")
     out += [("regression", k, float(v) if v is not None else None)
-            for k, v in ml.regression_metrics(reg).first().asDict().items()]
+            for k, v in ml.regression_metrics(ml.predicted_minutes(b["regressor"], encoded)).first().asDict().items()]
     roc = ml.roc_curve(scored).select(
         F.lit("roc").alias("section"), F.format_string("fpr=%.6f,tpr=%.6f", "fpr", "tpr").alias("name"),
         F.col("threshold").alias("value"))
     return spark.createDataFrame(out, "section string, name string, value double").unionByName(roc)
 
 
+def evaluate_delay_models(spark: SparkSession, root: str) -> DataFrame:
+    """Metrics of the saved models on the test split."""
+    return evaluate_on(features(spark, root), bundle(spark, root, "forest", "regressor"))
+
+
 def feature_importance(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
     ranked = ml.feature_importance(bundle(spark, root, "forest"), k)
     return spark.createDataFrame(ranked, "feature string, importance double")
@@ -293,16 +304,19 @@ def score_what_if_scenarios(spark: SparkSession, root: str) -> DataFrame:
     return ml.score(rows, b, ["scenario_id", "is_weekend", "is_bad_weather"])
 
 
-def explained_rows(spark: SparkSession, root: str, n: int = 2000, seed: int = 42) -> DataFrame:
-    """Shapley values of the boosted classifier (log-odds) on the seeded sample of training rows."""
-    b = bundle(spark, root, "boosted")
-    rows = ml.sample_rows(training_rows(spark, root), n, seed, order_col="_order")
+def explain_on(table: DataFrame, b: dict, n: int = 2000, seed: int = 42) -> DataFrame:
+    """Shapley values of the boosted classifier (log-odds) on the seeded sample of a feature table's training rows."""
+    rows = ml.sample_rows(ml.training_frame(table), n, seed, order_col="_order")
     encoded = b["preprocessing"].transform(rows).select("_order", "features")
     model = b["boosted"]
-    explainer = explain.boosted_explainer(spark, model, f"{b['path']}/boosted", model.numFeatures)
+    explainer = explain.boosted_explainer(table.sparkSession, model, f"{b['path']}/boosted", model.numFeatures)
     return explain.shap_values(encoded, explainer, b["feature_names"])
 
 
+def explained_rows(spark: SparkSession, root: str) -> DataFrame:
+    return explain_on(features(spark, root), bundle(spark, root, "boosted"))
+
+
 def shap_values(spark: SparkSession, root: str) -> DataFrame:
     return explained_rows(spark, root)
 

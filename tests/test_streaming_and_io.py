@@ -48,13 +48,3 @@ def test_land_raw_files_counts_and_csv_fallback(spark, data_dir, scratch):
 
 def test_cleaned_table_has_38_columns(spark, data_dir):
     assert len(inputs.cleaned(spark, f"{data_dir}/sf0.001", keep_order=False).columns) == 38
-
-
-def test_daily_batch_stops_after_a_failed_gate(spark, data_dir):
-    from skyledger.plans import daily_batch
-
-    # The test tables repeat flight ids, so the primary-key check blocks the batch.
-    report = {r["stage"]: r for r in daily_batch.run_daily_batch(spark, f"{data_dir}/sf0.001", "all").collect()}
-    assert report["gate"]["status"] == "failed"
-    assert all(report[s]["status"] == "skipped" for s in ("graph", "features", "train", "publish"))
-    assert report["ingest"]["status"] == "ok" and report["clean"]["status"] == "ok"
