@@ -167,11 +167,13 @@ def train_models(train: DataFrame, sizes: dict | None = None, seed: int = 42,
     """
     s = dict(DEFAULT_SIZES, **(sizes or {}))
     prep, names = preprocessing(train)
+    # In a fixed order, so that the same rows give the same trees.
+    train = train.repartition(train.count() // ROWS_PER_PARTITION + 1).sortWithinPartitions(*TRAINING_COLUMNS)
     encoded = class_weights(prep.transform(train), "is_delayed_15m").select(
         "features", F.col("is_delayed_15m").cast("double").alias("label"), "weight",
         F.col("arr_delay_mins").cast("double").alias("minutes"))
     encoded = encoded.withColumn("bweight", F.when(F.col("label") == 1.0, s["boost_positive_weight"]).otherwise(1.0))
-    encoded = encoded.repartition(train.count() // ROWS_PER_PARTITION + 1).cache()
+    encoded = encoded.cache()
     encoded.count()
     fits = {}
     if "boosted" in models:  # the longest, so it starts first

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import parse_timestamp
 from skyledger.operators import features as fe
 from skyledger.operators import graph as gr
 from skyledger.operators import timeseries as tsr
+from skyledger.operators.asof import with_last_report
 from skyledger.operators.cleaning import CLEANED_COLUMNS, land_flights
+from skyledger.operators.connections import lost_connections
 from skyledger.plans.inputs import cleaned, publish, published_cleaned, raw
+from skyledger.plans.quality_jobs import publish_current_legs
 
 # The 20 columns the feature table adds to the 38 cleaned columns.
 FEATURE_COLUMNS = [
@@ -180,3 +184,15 @@ def hub_forecast_summary(spark: SparkSession, root: str, hub: str | None = None,
         busiest = gr.hub_of(cleaned(spark, root))
         hub = busiest if forecast.filter(F.col("airport_code") == busiest).limit(1).count() else row[0]
     return tsr.hub_forecast_summary(forecast, hub or "", alerts)
+
+
+def legs_with_departure_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Every received leg with the last report that its origin had made by the scheduled departure."""
+    legs = raw(spark, root, "flights").select("flight_id", "origin_airport", parse_timestamp("crs_dep_time").alias("crs_dep_time"))
+    return with_last_report(legs, raw(spark, root, "weather_obs", with_order=True))
+
+
+def closure_lost_connections(spark: SparkSession, root: str, airport: str | None = None) -> DataFrame:
+    """Trips that an afternoon closure of a hub makes impossible or later, connections included."""
+    legs = publish_current_legs(spark, root)
+    return lost_connections(legs, airport or gr.closure_hub(legs))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import round_half_up
 from skyledger.functions.sql import r as sql_round
 from skyledger.operators import explain, ml
+from skyledger.operators import graph as gr
 from skyledger.operators.cleaning import CLEAN_FLIGHTS_SQL
 from skyledger.plans.feature_jobs import feature_table, graph_metrics
 from skyledger.plans.inputs import CLEANED_SOURCES, cleaned, made_once, publish, published_cleaned, raw
@@ -339,3 +341,53 @@ def scenario_sweep(spark: SparkSession, root: str) -> DataFrame:
     b = bundle(spark, root, "forest", "regressor")
     rows = ml.scenario_features(ml.scenario_grid(raw(spark, root, "scenarios")))
     return ml.score(rows, b, ["scenario_id", "turnaround_buffer_mins", "forecast_wind_speed", "is_bad_weather"])
+
+
+def quarter_scores(clean: DataFrame, start: date, sizes: dict) -> tuple[DataFrame, float, int] | None:
+    """Scores of a quarter's flown legs by a forest that knows only the legs before it.
+
+    Delay rates, centralities, scaling and code vocabularies are learned from these earlier legs as well; the hourly
+    traffic is the planned count. A tenth of the earlier flown legs chooses the cutoff, the others train. Returns
+    (score, label) rows, the cutoff and the number of earlier flown legs; None as rows if these have one class only.
+    """
+    end = start + quarter_length(start)
+    known = clean.filter(F.col("flight_date") < start)
+    metrics = gr.airport_graph_metrics(gr.route_edges(known))
+    table = feature_table(clean.filter(F.col("flight_date") < end), metrics, history=known).filter(F.col("cancelled_flag") == 0).cache()
+    before = table.filter(F.col("flight_date") < start)
+    n = before.count()
+    if before.select("is_delayed_15m").distinct().count() < 2:
+        table.unpersist()
+        return None, ml.DEFAULT_CUTOFF, n
+    rows = ml.stratified_split(before, test=TUNING_SHARE).withColumn("split", F.when(F.col("split") == "test", "tune").otherwise("train"))
+    b = fit_models(rows, sizes, ("forest",))
+    quarter = table.filter(F.col("flight_date") >= start).withColumn("split", F.lit("later"))
+    scored = gr.materialize(ml.positive_probability(b["forest"], encoded_part(b, quarter, "later"), "score").select("score", "label"))
+    table.unpersist()
+    return scored, b["cutoff"], n
+
+
+def quarter_length(start: date) -> timedelta:
+    """Length of the calendar quarter that begins on ``start``."""
+    month = start.month + 3
+    return date(start.year + month // 13, month - 12 * (month // 13), 1) - start
+
+
+def walk_forward_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """The classifier as it would have performed in use: for each quarter after the first, trained on all earlier legs."""
+    clean = published_cleaned(spark, root)
+    flown = clean.filter((F.col("cancelled_flag") == 0) & F.col("flight_date").isNotNull())
+    quarters = sorted(r[0] for r in flown.select(F.trunc("flight_date", "quarter")).distinct().collect())
+    out = []
+    for start in quarters[1:]:
+        scored, cutoff, n = quarter_scores(clean, start, model_sizes(spark))
+        if scored is None:
+            own = flown.filter(F.trunc("flight_date", "quarter") == F.lit(start)).agg(
+                F.count("*"), F.count_if(F.col("arr_delay_mins") >= 15)).first()
+            out.append((start, n, *own, cutoff, *[None] * 5))
+            continue
+        totals = scored.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        m = ml.classification_metrics(scored, cutoff=cutoff).first()
+        out.append((start, n, *totals, float(cutoff), m["accuracy"], m["precision"], m["recall"], m["f1"], m["roc_auc"]))
+    return spark.createDataFrame(out, "test_quarter date, train_rows long, test_rows long, delayed_rows long, cutoff double, "
+                                      "accuracy double, precision double, recall double, f1 double, roc_auc double")
