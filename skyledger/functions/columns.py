@@ -24,7 +24,7 @@ _FIXED_UTC_ZONES = {"UTC", "Z", "GMT", "Etc/UTC", "Etc/GMT", "+00:00", "UTC+0",
 
 def _session_is_utc() -> bool:
     spark = SparkSession.getActiveSession()
-    return spark is not None and spark.conf.get("spark.sql.session.timeZone", "") in _FIXED_UTC_ZONES
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in _FIXED_UTC_ZONES
 
 
 def parse_timestamp(c) -> Column:

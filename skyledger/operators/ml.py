@@ -147,6 +147,8 @@ DEFAULT_SIZES = {
 ROWS_PER_PARTITION = 25_000
 # A forest is grown as this many smaller ones at a time, since one fit alone keeps few cores busy.
 FOREST_PARTS = 8
+# More fits at a time would crowd the driver's heap.
+FITS_AT_ONCE = 5
 MODELS = ("forest", "boosted", "regressor")
 
 
@@ -189,7 +191,7 @@ def train_models(train: DataFrame, sizes: dict | None = None, seed: int = 42,
         fits["forest"] = forest_fits(RandomForestClassifier(
             maxDepth=s["forest_depth"], minInstancesPerNode=s["forest_min_leaf"], featureSubsetStrategy="sqrt",
             weightCol="weight", labelCol="label", maxMemoryInMB=s["split_stats_mb"]), encoded, s["forest_trees"], seed)
-    with ThreadPoolExecutor(FOREST_PARTS + 1) as pool:
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
         running = {name: [pool.submit(fit) for fit in parts] for name, parts in fits.items()}
         bundle = {name: [f.result() for f in parts] for name, parts in running.items()}
     encoded.unpersist()
