@@ -14,6 +14,7 @@ equal ids share index entries and are searched each on its own.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -95,26 +96,52 @@ def candidates(index: DataFrame, rules: list[Rule]) -> DataFrame:
             .select("doc_id", F.array_compact(F.array(*kinds)).alias("rules")).filter(F.size("rules") > 0))
 
 
+#: Matches of a text that are placed together.
+BLOCK_MATCHES = 200
 SPANS = "array<struct<start: int, number: int, kind: string, end: int>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it occurs there."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans(text: Column, rule: Rule, number: int) -> Column:
-    """All matches of a rule: the text between matches and the matches themselves give their places."""
+    """All matches of a rule: the text between matches and the matches themselves give their places.
+
+    The matches are placed in blocks, each from its own start, since a list that grows match by match is copied each time.
+    """
     pattern = F.lit(rule.pattern)
-    rows = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
-                        F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
-                        F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"))
+    found = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
+                         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
+                         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"))
+
+    def size(row: Column) -> Column:
+        return F.length(row["gap"]) + F.coalesce(F.length(row["match"]), F.lit(0))
 
     def add(done: Column, row: Column) -> Column:
-        start = done["end"] + F.length(row["gap"])
-        end = start + F.coalesce(F.length(row["match"]), F.lit(0))
+        start, end = done["end"] + F.length(row["gap"]), done["end"] + size(row)
         counts = F.length(row["part"]) >= max(rule.least, 1)
         span = F.struct(start.alias("start"), F.lit(number).alias("number"), F.lit(rule.kind).alias("kind"), end.alias("end"))
         return F.struct(end.alias("end"), F.when(counts, F.concat(done["spans"], F.array(span)))
                         .otherwise(done["spans"]).alias("spans"))
 
-    none = F.struct(F.lit(0).alias("end"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(rows, none, add, lambda done: done["spans"])
+    def blocks(rows: Column) -> Column:
+        last = F.floor((F.size(rows) - 1) / BLOCK_MATCHES).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(rows, k * BLOCK_MATCHES + 1, F.lit(BLOCK_MATCHES)))
+
+    def starts(parts: Column) -> Column:
+        return F.aggregate(parts, F.array(F.lit(0)), lambda at, part: F.concat(at, F.array(
+            F.aggregate(part, F.element_at(at, -1), lambda end, row: end + size(row)))))
+
+    def place(parts: Column) -> Column:
+        def own(at: Column) -> Column:
+            return F.transform(parts, lambda part, k: F.aggregate(
+                part, F.struct(at[k].alias("end"), F.array().cast(SPANS).alias("spans")), add, lambda done: done["spans"]))
+
+        return F.flatten(_once(starts(parts), own))
+
+    return _once(found, lambda rows: _once(blocks(rows), place))
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rules: list[Rule] = RULES) -> DataFrame:
