@@ -5,8 +5,8 @@ The occurrences of a language's frequent phrases of one length form a relation
 arise from joining the relation with itself on block and adjacent position: the
 phrase at a position and the one that begins a word later overlap in all but
 their outer words. Their occurrences are grouped and counted, and a semi-join
-with the frequent groups leaves the next relation. Positions outside it hold 0,
-as do the ends of pieces, so no phrase crosses them.
+with the frequent groups leaves the next relation. The end of a piece takes a
+position of its own, so no phrase crosses it.
 
 1. Count words; those with at least ``LEAST`` occurrences get numbers.
 2. The first relation holds these numbers, in blocks of whole documents.
@@ -24,7 +24,8 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +43,9 @@ RANK_SALTS = 32
 #: A block is closed by the document with which it reaches this many bytes of text.
 BLOCK_BYTES = 1 << 20
 #: Different words that a task counts before it passes them on.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
 #: Occurrences that a task sorts at a time to count them.
-SORTED_KEYS = 1 << 21
+SORTED_KEYS = 1 << 20
 #: With at most this many frequent phrases of a length every task gets them all; else each block gets its own.
 SHARED_PHRASES = 4_000_000
 
@@ -93,35 +94,41 @@ def word_keys(lang: str, data: bytes) -> np.ndarray:
     return np.insert(keys, ends, 0)
 
 
-def word_blocks(docs: DataFrame) -> DataFrame:
-    """(lang, keys): the word keys of whole documents of one language, in order."""
+@dataclass
+class Blocks:
+    """Occurrences in blocks (lang, places, keys), read within the task that uses them, so that a task has one Python process."""
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = defaultdict(list), Counter()
+    rows: DataFrame
+    read: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[str, np.ndarray, np.ndarray]]]
+
+
+def word_blocks(docs: DataFrame) -> Blocks:
+    """The word keys of whole documents of one language, in order."""
 
-        def block(lang: str) -> pa.RecordBatch:
-            data = b"\n".join(waiting.pop(lang))
-            size.pop(lang)
-            return pa.RecordBatch.from_arrays([pa.array([lang], pa.string()), pa.array([word_keys(lang, data).tobytes()], pa.binary())],
-                                              ["lang", "keys"])
+    def block(lang: str, data: list[bytes]) -> tuple[str, np.ndarray, np.ndarray]:
+        keys = word_keys(lang, b"\n".join(data))
+        places = np.flatnonzero(keys)
+        return lang, places, keys[places]
 
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        waiting, size = defaultdict(list), Counter()
         for batch in batches:
             for text, lang in columns_of(batch, "text", "lang"):
                 waiting[lang].append(text.encode().translate(_PLAIN))
                 size[lang] += len(text) + 1
                 if size[lang] >= BLOCK_BYTES:
-                    yield block(lang)
-        for lang in list(waiting):
-            yield block(lang)
+                    size.pop(lang)
+                    yield block(lang, waiting.pop(lang))
+        for lang, data in waiting.items():
+            yield block(lang, data)
 
-    return docs.mapInArrow(hashed, "lang string, keys binary")
+    return Blocks(docs, hashed)
 
 
-def adjacent(numbers: np.ndarray) -> np.ndarray:
-    """Join of a relation with itself on adjacent positions: both numbers in one key, 0 where either is missing."""
-    pairs = numbers[:-1].astype(np.int64) << 32 | numbers[1:]
-    pairs[(numbers[:-1] == 0) | (numbers[1:] == 0)] = 0
-    return pairs
+def adjacent(places: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge join of a relation with itself on adjacent places: the first place, and both numbers in one key."""
+    first = np.flatnonzero(np.diff(places) == 1)
+    return places[first], numbers[first].astype(np.int64) << 32 | numbers[first + 1]
 
 
 def renumber(keys: np.ndarray, known: np.ndarray, numbers: np.ndarray) -> np.ndarray:
@@ -132,28 +139,41 @@ def renumber(keys: np.ndarray, known: np.ndarray, numbers: np.ndarray) -> np.nda
     return np.where(known[at] == keys, numbers[at], np.uint32(0))
 
 
-def only_frequent(blocks: DataFrame, frequent: DataFrame, name: str) -> DataFrame:
-    """(lang, numbers): the relation of the ``frequent`` (key, number) phrases among ``blocks`` (lang, keys), written once."""
-    names = ["lang", "numbers"]
+RELATION = "lang string, gaps binary, numbers binary"
+
 
-    def reduced(lang: str, keys: bytes, known: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
-        found = renumber(np.frombuffer(keys, np.int64), known, numbers)
-        return pa.RecordBatch.from_arrays([pa.array([lang], pa.string()), pa.array([found.tobytes()], pa.binary())], names)
+def only_frequent(blocks: Blocks, frequent: DataFrame, name: str) -> DataFrame:
+    """(lang, gaps, numbers): the relation of the ``frequent`` (key, number) phrases among ``blocks``, written once.
+
+    A place is the sum of the gaps up to it.
+    """
+    read = blocks.read
+
+    def reduced(lang: str, places: np.ndarray, keys: np.ndarray, known: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+        found = renumber(keys, known, numbers)
+        gaps = np.diff(places[found > 0], prepend=0).astype(np.uint32)
+        return pa.RecordBatch.from_arrays([pa.array([lang], pa.string()), pa.array([gaps.tobytes()], pa.binary()),
+                                           pa.array([found[found > 0].tobytes()], pa.binary())], ["lang", "gaps", "numbers"])
 
     if frequent.count() <= SHARED_PHRASES:
         rows = frequent.select("key", "number").toArrow()
         order = np.argsort(rows["key"].to_numpy())
-        shared = blocks.sparkSession.sparkContext.broadcast(
+        shared = frequent.sparkSession.sparkContext.broadcast(
             (rows["key"].to_numpy()[order], rows["number"].to_numpy()[order].astype(np.uint32)))
 
         def with_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in range(batch.num_rows):
-                    yield reduced(*(batch[c][row].as_py() for c in ("lang", "keys")), *shared.value)
+            for lang, places, keys in read(batches):
+                yield reduced(lang, places, keys, *shared.value)
+
+        return materialise(blocks.rows.mapInArrow(with_all, RELATION), name)
 
-        return materialise(blocks.mapInArrow(with_all, "lang string, numbers binary"), name)
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, places, keys in read(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([lang], pa.string()), pa.array([places.astype(np.int64).tobytes()], pa.binary()),
+                                              pa.array([keys.tobytes()], pa.binary())], ["lang", "places", "keys"])
 
-    blocks = materialise(blocks.withColumn("block", F.monotonically_increasing_id()), f"{name}-keys")
+    rows = materialise(blocks.rows.mapInArrow(whole, "lang string, places binary, keys binary")
+                       .withColumn("block", F.monotonically_increasing_id()), f"{name}-keys")
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +182,7 @@ def only_frequent(blocks: DataFrame, frequent: DataFrame, name: str) -> DataFram
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), batch["block"][row].as_py())), pa.array(keys)],
                                                  ["block", "key"])
 
-    own = (blocks.select("block", "keys").mapInArrow(distinct, "block long, key long").join(frequent.select("key", "number"), "key")
+    own = (rows.select("block", "keys").mapInArrow(distinct, "block long, key long").join(frequent.select("key", "number"), "key")
            .groupBy("block").agg(F.array_sort(F.collect_list(F.struct("key", "number"))).alias("own"))
            .select("block", F.col("own.key").alias("known"), F.col("own.number").alias("own_numbers")))
 
@@ -170,25 +190,27 @@ def only_frequent(blocks: DataFrame, frequent: DataFrame, name: str) -> DataFram
         for batch in batches:
             for row in range(batch.num_rows):
                 known, numbers = (np.array(batch[c][row].as_py() or [], np.int64) for c in ("known", "own_numbers"))
-                yield reduced(batch["lang"][row].as_py(), batch["keys"][row].as_py(), known, numbers.astype(np.uint32))
+                places, keys = (np.frombuffer(batch[c][row].as_py(), np.int64) for c in ("places", "keys"))
+                yield reduced(batch["lang"][row].as_py(), places, keys, known, numbers.astype(np.uint32))
 
-    return materialise(blocks.join(own, "block", "left").drop("block").mapInArrow(with_own, "lang string, numbers binary"), name)
+    return materialise(rows.join(own, "block", "left").drop("block").mapInArrow(with_own, RELATION), name)
 
 
-def longer_blocks(relation: DataFrame) -> DataFrame:
-    """(lang, keys): the phrases one word longer at every position of a relation."""
+def longer_blocks(relation: DataFrame) -> Blocks:
+    """The phrases one word longer in a relation."""
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
         for batch in batches:
             for row in range(batch.num_rows):
-                keys = adjacent(np.frombuffer(batch["numbers"][row].as_py(), np.uint32))
-                yield pa.RecordBatch.from_arrays([batch["lang"].slice(row, 1), pa.array([keys.tobytes()], pa.binary())], ["lang", "keys"])
+                gaps, numbers = (np.frombuffer(batch[c][row].as_py(), np.uint32) for c in ("gaps", "numbers"))
+                yield batch["lang"][row].as_py(), *adjacent(np.cumsum(gaps, dtype=np.int64), numbers)
 
-    return relation.mapInArrow(join, "lang string, keys binary")
+    return Blocks(relation, join)
 
 
-def key_counts(blocks: DataFrame) -> DataFrame:
+def key_counts(blocks: Blocks) -> DataFrame:
     """(key, n) over all blocks."""
+    read = blocks.read
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -197,18 +219,16 @@ def key_counts(blocks: DataFrame) -> DataFrame:
             keys, n = np.unique(np.concatenate(waiting), return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
 
-        for batch in batches:
-            for row in range(batch.num_rows):
-                keys = np.frombuffer(batch["keys"][row].as_py(), np.int64)
-                waiting.append(keys[keys != 0])
-                size += len(waiting[-1])
-                if size >= SORTED_KEYS:
-                    yield counted()
-                    waiting, size = [], 0
+        for _, _, keys in read(batches):
+            waiting.append(keys)
+            size += len(waiting[-1])
+            if size >= SORTED_KEYS:
+                yield counted()
+                waiting, size = [], 0
         if waiting:
             yield counted()
 
-    return blocks.select("keys").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return blocks.rows.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _numbered_from_one(frequent: DataFrame, name: str) -> DataFrame:
