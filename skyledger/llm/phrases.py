@@ -25,6 +25,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,7 +42,7 @@ TOP = 2000
 #: Shares of a hot language that rank their phrases on their own before the final ranking.
 RANK_SALTS = 32
 #: A block is closed by the document with which it reaches this many bytes of text.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 #: Different words that a task counts before it passes them on.
 KEPT_WORDS = 200_000
 #: Occurrences that a task sorts at a time to count them.
@@ -55,6 +56,27 @@ _ENDS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(_UPPER + b"\t" + _ENDS, _UPPER.lower() + b" " + b"\n" * len(_ENDS))
 
 
+#: Blocks that a task hands to Python at a time, and short rows that it takes back at a time.
+BATCH_BLOCKS = 4
+BATCH_ROWS = 1 << 16
+
+
+@contextmanager
+def _few_blocks_at_a_time(spark: SparkSession) -> Iterator[None]:
+    """Blocks are large rows, so few of them may travel together; the session's own limit holds again afterwards."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, BATCH_BLOCKS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _in_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, BATCH_ROWS) for start in range(0, batch.num_rows, BATCH_ROWS))
+
+
 def _rows(docs: DataFrame, text: str, lang: str) -> DataFrame:
     return docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(F.col(lang), F.lit(UNDETERMINED)).alias("lang"))
 
@@ -67,9 +89,9 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
         def counted() -> Iterator[pa.RecordBatch]:
             for lang, words in found.items():
-                yield pa.RecordBatch.from_arrays(
+                yield from _in_slices(pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(words), pa.string()), pa.array(list(words), pa.binary()).cast(pa.string()),
-                     pa.array(list(words.values()), pa.int64())], ["lang", "word", "n"])
+                     pa.array(list(words.values()), pa.int64())], ["lang", "word", "n"]))
             found.clear()
 
         for batch in batches:
@@ -215,18 +237,18 @@ def key_counts(blocks: Blocks) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
 
-        def counted() -> pa.RecordBatch:
+        def counted() -> Iterator[pa.RecordBatch]:
             keys, n = np.unique(np.concatenate(waiting), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+            return _in_slices(pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"]))
 
         for _, _, keys in read(batches):
             waiting.append(keys)
             size += len(waiting[-1])
             if size >= SORTED_KEYS:
-                yield counted()
+                yield from counted()
                 waiting, size = [], 0
         if waiting:
-            yield counted()
+            yield from counted()
 
     return blocks.rows.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -257,20 +279,21 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     levels = [known.select("lang", "number", F.array("word").alias("words"), "n", none.alias("firsts"), none.alias("lasts"),
                            F.lit(None).cast("long").alias("first"), F.lit(None).cast("long").alias("last"))]
     relation = only_frequent(word_blocks(docs), known, "occurrences-1")
-    for length in range(2, longest + 1):
-        keys = longer_blocks(relation)
-        known = _numbered_from_one(key_counts(keys).filter(F.col("n") >= least), f"frequent-{length}")
-        parts = known.select("number", "n", F.shiftrightunsigned("key", 32).alias("first"),
-                             F.col("key").bitwiseAND(F.lit(2**32 - 1)).alias("last"))
-        shorter = levels[-1]
-        head = shorter.select(F.col("number").alias("first"), "lang", F.col("words").alias("head"), F.col("firsts"), F.col("n").alias("head_n"))
-        tail = shorter.select(F.col("number").alias("last"), F.col("words").alias("tail"), F.col("lasts"), F.col("n").alias("tail_n"))
-        levels.append(materialise(parts.join(head, "first").join(tail, "last").select(
-            "lang", "number", F.concat("head", F.slice("tail", -1, 1)).alias("words"), "n",
-            F.concat("firsts", F.array("head_n")).alias("firsts"), F.concat("lasts", F.array("tail_n")).alias("lasts"), "first", "last"),
-            f"phrases-{length}"))
-        if length < longest:
-            relation = only_frequent(keys, known, f"occurrences-{length}")
+    with _few_blocks_at_a_time(docs.sparkSession):
+        for length in range(2, longest + 1):
+            keys = longer_blocks(relation)
+            known = _numbered_from_one(key_counts(keys).filter(F.col("n") >= least), f"frequent-{length}")
+            parts = known.select("number", "n", F.shiftrightunsigned("key", 32).alias("first"),
+                                 F.col("key").bitwiseAND(F.lit(2**32 - 1)).alias("last"))
+            shorter = levels[-1]
+            head = shorter.select(F.col("number").alias("first"), "lang", F.col("words").alias("head"), F.col("firsts"), F.col("n").alias("head_n"))
+            tail = shorter.select(F.col("number").alias("last"), F.col("words").alias("tail"), F.col("lasts"), F.col("n").alias("tail_n"))
+            levels.append(materialise(parts.join(head, "first").join(tail, "last").select(
+                "lang", "number", F.concat("head", F.slice("tail", -1, 1)).alias("words"), "n",
+                F.concat("firsts", F.array("head_n")).alias("firsts"), F.concat("lasts", F.array("tail_n")).alias("lasts"), "first", "last"),
+                f"phrases-{length}"))
+            if length < longest:
+                relation = only_frequent(keys, known, f"occurrences-{length}")
     return totals, levels
 
 
