@@ -5,12 +5,16 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.functions.columns import parse_date
+from skyledger.operators import buffers, storms
 from skyledger.operators import current_legs as cl
 from skyledger.operators import quality as q
 from skyledger.operators.cleaning import CLEANED_COLUMNS
-from skyledger.plans.inputs import cleaned, publish, raw
+from skyledger.operators.day_profiles import profile_ranges, summarise_days
+from skyledger.plans.inputs import cleaned, lake_path, new_version, publish, raw, read_if_any
 from skyledger.sources.schemas import FLIGHT_INT_COLUMNS, RAW_TABLES, REQUIRED_COLUMNS
 from skyledger.sources.tables import ROW_ORDER
 
@@ -104,6 +108,44 @@ def delay_chains(spark: SparkSession, root: str) -> DataFrame:
     return cl.delay_chains(publish_current_legs(spark, root))
 
 
+def storm_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Every spell of bad weather with the legs it met, their cancellations and delays."""
+    return storms.storm_impact(storms.storms(raw(spark, root, "weather_obs", with_order=True)), publish_current_legs(spark, root))
+
+
+def buffer_savings(spark: SparkSession, root: str) -> DataFrame:
+    """Delay minutes that longer turnarounds at each airport would save across the network."""
+    return buffers.buffer_savings(publish_current_legs(spark, root))
+
+
+def day_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """The stored summary of every flight date, brought up to date first.
+
+    A date is summarised again only when the feed holds another number of rows for it than its stored summary
+    counts; the check reads no other column. New summaries are added beside the old ones, and the newest of a date counts.
+    """
+    flights = raw(spark, root, "flights").withColumn("flight_date", parse_date("flight_date"))
+    path = lake_path(spark, root, "flight_day_summaries")
+    stored = read_if_any(spark, f"{path}/*")
+    days = flights.dropna(subset=["flight_date"]).groupBy("flight_date").agg(F.count(F.lit(1)).alias("n"))
+    if stored is not None:
+        known = stored.groupBy("day").agg(F.max_by("row_count", "version").alias("row_count"))
+        days = days.join(known, (F.col("day") == F.col("flight_date")) & (F.col("row_count") == F.col("n")), "left_anti")
+    changed = [r["flight_date"] for r in days.select("flight_date").collect()]  # dates, not rows
+    if changed or stored is None:
+        version = new_version()
+        new = summarise_days(flights.filter(F.col("flight_date").isin(changed)), "flight_date")
+        new.withColumn("version", F.lit(version)).write.parquet(f"{path}/{version}")
+        stored = spark.read.parquet(f"{path}/*")
+    newest = stored.groupBy("day").agg(F.max("version").alias("version"))
+    return stored.join(newest, ["day", "version"])
+
+
+def profile_date_ranges(spark: SparkSession, root: str, ranges: Column | None = None) -> DataFrame:
+    """Profile of the flights columns in each calendar month and quarter, or in ``day_profiles.given_ranges``."""
+    return profile_ranges(day_summaries(spark, root), ranges)
+
+
 def clean_flights(spark: SparkSession, root: str) -> DataFrame:
     """Clean, validate and write the flights table, and return its 38 columns."""
     written, _ = publish_cleaned_flights(spark, root)
