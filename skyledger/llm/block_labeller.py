@@ -16,7 +16,9 @@ their words tell them from the story. Without pages it trains on its built-in
 phrases alone.
 
 Null and empty pages give an empty text. Scripts, styles, comments and other
-unseen parts are never blocks. Unclosed tags end with the page.
+unseen parts are never blocks. A tag that never closes ends with the page, and one
+with an open quote at its first ``>``. Pages are read once from left to right, and the
+features of a long page are made slice by slice, so time and memory grow with its length.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -53,7 +56,14 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 ENDS_OPEN = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
              "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S)
+#: Elements nested deeper than this add nothing to the tag paths within them.
+MAX_DEPTH = 100
+#: Blocks whose features exist at the same time, and padded blocks that are labelled together.
+SLICE_BLOCKS = 4096
+PAGES_TOGETHER = 16
+
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)", re.S)
+_MARK = re.compile("[>\"']")
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _NAME_WORDS = re.compile(r"[a-z]+")
 _UNSEEN_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in UNSEEN}
@@ -73,11 +83,46 @@ def _entry(tag: str, attributes: str) -> tuple[str, ...]:
     return (tag, *(f".{w}" for w in _NAME_WORDS.findall(names)))
 
 
+class _TagEnds:
+    """Finds where the tags of a page end; asked from left to right, it looks at every character a few times at most."""
+
+    def __init__(self, page: str) -> None:
+        self.page = page
+        self.next = {'"': -1, "'": -1}
+
+    def _closing(self, quote: str, at: int) -> int:
+        """The next ``quote`` from ``at`` on, or the end of the page."""
+        if self.next[quote] < at:
+            found = self.page.find(quote, at)
+            self.next[quote] = found if found >= 0 else len(self.page)
+        return self.next[quote]
+
+    def end(self, at: int) -> int:
+        """Position of the ``>`` that ends the tag whose name ends at ``at``.
+
+        A quote opens a value only after ``=``, and closes it only before white space, ``/`` or ``>``. Where the next
+        quote stands elsewhere, it belongs to a later tag, and this one ends at its first ``>``.
+        """
+        page = self.page
+        while mark := _MARK.search(page, at):
+            at = mark.end()
+            if mark[0] == ">":
+                return mark.start()
+            if page[max(0, at - 20):at - 1].rstrip().endswith("="):
+                closing = self._closing(mark[0], at)
+                if closing < len(page) and (page[closing + 1:closing + 2] or ">") in "> \t\n\r\f/":
+                    at = closing + 1
+        return len(page)
+
+
 def blocks(page: str | None) -> list[Block]:
     """The text blocks of a page with their tag paths, character references decoded and white space joined."""
     page = page or ""
     found: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    stack: list[tuple[str, tuple[str, ...]]] = []  # open elements, each with the path down to it
+    opened: Counter[str] = Counter()
+    known: dict[tuple[str, ...], tuple[str, ...]] = {}  # equal paths are one object
+    ends = _TagEnds(page)
     parts: list[str] = []
     linked, at, links = 0, 0, 0
 
@@ -85,12 +130,12 @@ def blocks(page: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Block(text, tuple(x for _, entry in stack for x in entry), linked))
+            found.append(Block(text, stack[-1][1] if stack else (), linked))
         parts.clear()
         linked = 0
 
     while True:
-        tag = _TAG.search(page, at)
+        tag = _MARKUP.search(page, at)
         text = page[at:tag.start() if tag else len(page)]
         if text:
             parts.append(text)
@@ -100,7 +145,8 @@ def blocks(page: str | None) -> list[Block]:
         at = tag.end()
         if tag[2] is None:
             continue
-        name = tag[2].lower()
+        name, end = tag[2].lower(), ends.end(at)
+        attributes, at = page[at:end], end + 1
         if name in UNSEEN and not tag[1]:
             end = _UNSEEN_ENDS[name].search(page, at)
             at = end.end() if end else len(page)
@@ -113,14 +159,19 @@ def blocks(page: str | None) -> list[Block]:
         close()
         links = 0
         if tag[1]:
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == name:
-                    del stack[k:]
+            while opened[name]:  # ends the elements left open within it as well
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == name:
                     break
         elif name not in EMPTY:
             if stack and stack[-1][0] in ENDS_OPEN.get(name, ()):
-                stack.pop()
-            stack.append((name, _entry(name, tag[3])))
+                opened[stack.pop()[0]] -= 1
+            path = stack[-1][1] if stack else ()
+            if len(stack) < MAX_DEPTH:
+                path += _entry(name, attributes)
+            stack.append((name, known.setdefault(path, path)))
+            opened[name] += 1
     close()
     return found
 
@@ -179,13 +230,16 @@ class Labeller:
         self.p["o"] = rng.normal(0, 0.2, 2 * HIDDEN).astype(np.float32)
         self.p["q"] = np.zeros(1, np.float32)
 
-    def _run(self, x: np.ndarray, mask: np.ndarray, way: str, keep: list | None = None) -> np.ndarray:
+    def drive(self, x: np.ndarray) -> np.ndarray:
+        """What the features of each block add to the gates, forwards and then backwards."""
+        return np.concatenate([x @ self.p[f"x{way}"] + self.p[f"c{way}"] for way in "fb"], axis=-1)
+
+    def _run(self, drives: np.ndarray, mask: np.ndarray, way: str, keep: list | None = None) -> np.ndarray:
         """States of one direction; a masked step leaves the state as it is."""
-        drive = x.reshape(-1, x.shape[2]) @ self.p[f"x{way}"] + self.p[f"c{way}"]
-        drive = drive.reshape(*x.shape[:2], -1)
-        h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
-        out = np.zeros((*x.shape[:2], HIDDEN), np.float32)
-        for t in range(len(x)) if way == "f" else range(len(x) - 1, -1, -1):
+        drive = drives[:, :, :4 * HIDDEN] if way == "f" else drives[:, :, 4 * HIDDEN:]
+        h = c = np.zeros((drive.shape[1], HIDDEN), np.float32)
+        out = np.zeros((*drive.shape[:2], HIDDEN), np.float32)
+        for t in range(len(drive)) if way == "f" else range(len(drive) - 1, -1, -1):
             z = drive[t] + h @ self.p[f"h{way}"]
             gates = _sigmoid(z[:, :3 * HIDDEN])
             i, f, o = np.split(gates, 3, axis=1)
@@ -201,18 +255,35 @@ class Labeller:
         return out
 
     def probabilities(self, pages: list[np.ndarray]) -> list[np.ndarray]:
-        """Probability of content for each block of each page."""
-        x, mask = _padded(pages)
+        """Probability of content for each block of each page, from the features of the blocks."""
+        return self._scores([self.drive(page) for page in pages])
+
+    def content(self, pages: list[list[Block]]) -> list[str]:
+        """The blocks of each page that are content, joined by blank lines. Pages of similar length are labelled together."""
+        out = [""] * len(pages)
+        order = sorted((k for k, page in enumerate(pages) if page), key=lambda k: len(pages[k]), reverse=True)
+        while order:
+            size = min(PAGES_TOGETHER, max(1, SLICE_BLOCKS // len(pages[order[0]])))
+            part, order = order[:size], order[size:]
+            drives = [np.concatenate([self.drive(inputs(pages[k][a:a + SLICE_BLOCKS])) for a in range(0, len(pages[k]), SLICE_BLOCKS)])
+                      for k in part]
+            for k, scores in zip(part, self._scores(drives)):
+                out[k] = "\n\n".join(b.text for b, score in zip(pages[k], scores) if score >= 0.5)
+        return out
+
+    def _scores(self, drives: list[np.ndarray]) -> list[np.ndarray]:
+        x, mask = _padded(drives)
         states = np.concatenate([self._run(x, mask, "f"), self._run(x, mask, "b")], axis=2)
         scores = _sigmoid(states @ self.p["o"] + self.p["q"])
-        return [scores[:len(page), k] for k, page in enumerate(pages)]
+        return [scores[:len(page), k] for k, page in enumerate(drives)]
 
     def gradients(self, pages: list[np.ndarray], labels: list[np.ndarray]) -> dict[str, np.ndarray]:
         """Slopes of the mean logistic loss, by backpropagation through the steps."""
         x, mask = _padded(pages)
         y = _padded([v[:, None] for v in labels])[0][:, :, 0]
         kept: dict[str, list] = {"f": [], "b": []}
-        states = np.concatenate([self._run(x, mask, way, kept[way]) for way in "fb"], axis=2)
+        drives = self.drive(x)
+        states = np.concatenate([self._run(drives, mask, way, kept[way]) for way in "fb"], axis=2)
         error = np.where(mask, _sigmoid(states @ self.p["o"] + self.p["q"]) - y, 0) / mask.sum()
         slopes = {"o": np.tensordot(error, states, 2), "q": error.sum(keepdims=True)[0]}
         for k, way in enumerate("fb"):
@@ -385,15 +456,13 @@ def main_text(page: Column, model: Labeller) -> Column:
     @F.arrow_udf("string")
     def extract(values: pa.Array) -> pa.Array:
         out: list[str] = []
-        for start in range(0, len(values), 64):
-            found = [blocks(t) for t in values.slice(start, 64).to_pylist()]
-            result = [""] * len(found)
-            order = sorted((k for k, page in enumerate(found) if page), key=lambda k: len(found[k]))
-            for a in range(0, len(order), 16):  # pages of similar length together
-                part = order[a:a + 16]
-                for k, scores in zip(part, model.probabilities([inputs(found[k]) for k in part])):
-                    result[k] = "\n\n".join(b.text for b, score in zip(found[k], scores) if score >= 0.5)
-            out += result
+        waiting: list[list[Block]] = []
+        for page in texts(values):
+            waiting.append(blocks(page))
+            if len(waiting) == 64 or sum(map(len, waiting)) >= 4 * SLICE_BLOCKS:
+                out += model.content(waiting)
+                waiting = []
+        out += model.content(waiting)
         return pa.array(out, pa.string())
 
     return extract(page)
