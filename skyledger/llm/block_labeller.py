@@ -8,8 +8,9 @@ backwards, so each block is judged with the whole page in view, and the blocks
 labelled as content make the text.
 
 The network is trained on the pages themselves. ``MAX_TRAINING_PAGES`` pages, chosen by
-the hash of their id, give paragraphs and short texts, which are set in many
-layouts with known labels: semantic and plain containers, menus, side bars,
+the hash of their id, give texts whose tags tell clearly whether they belong to the
+story or to menus, adverts, comments and the like; where no story is marked, all texts
+count as one. They are set in many layouts with known labels: semantic and plain containers, menus, side bars,
 notices, adverts, forms, comments and footers in varying order. Notices, adverts
 and comments of several built-in sentences also stand in plain tags, where only
 their words tell them from the story. Without pages it trains on its built-in
@@ -206,7 +207,7 @@ def inputs(page: list[Block]) -> np.ndarray:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1.0 / (1.0 + np.exp(-np.clip(x, -30, 30)))
+    return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
 def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -242,7 +243,7 @@ class Labeller:
         for t in range(len(drive)) if way == "f" else range(len(drive) - 1, -1, -1):
             z = drive[t] + h @ self.p[f"h{way}"]
             gates = _sigmoid(z[:, :3 * HIDDEN])
-            i, f, o = np.split(gates, 3, axis=1)
+            i, f, o = gates[:, :HIDDEN], gates[:, HIDDEN:2 * HIDDEN], gates[:, 2 * HIDDEN:]
             g = np.tanh(z[:, 3 * HIDDEN:])
             on = mask[t][:, None]
             new = f * c + i * g
@@ -380,8 +381,25 @@ def _path(spec: str) -> tuple[str, ...]:
                  for x in _entry(element.partition(" ")[0], element.partition(" ")[2]))
 
 
-def layouts(found: list[str], number: int = LAYOUTS, seed: int = SEED) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Invented page layouts over the texts given: features and labels of their blocks."""
+def _marks(specs: list[str]) -> set[str]:
+    return {x for spec in specs for x in _path(spec)}
+
+
+_NEUTRAL = _marks(INNER + PLAIN + ["h1", "section", "article|header"]) - {"article"}
+_STORY_MARKS = _marks(CONTENT) - _NEUTRAL
+_OTHER_MARKS = _marks([spec for specs in OTHER.values() for spec in specs]) - _NEUTRAL - _STORY_MARKS
+
+
+def is_story(block: Block) -> bool | None:
+    """Whether the tags around a block mark it as part of the story or as something else; None if they do neither."""
+    if not _OTHER_MARKS.isdisjoint(block.path):
+        return False
+    return None if _STORY_MARKS.isdisjoint(block.path) else True
+
+
+def layouts(found: list[str], number: int = LAYOUTS, seed: int = SEED,
+            others: list[str] | None = None) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Invented page layouts over texts of stories and ``others``: features and labels of their blocks."""
     rng = np.random.default_rng(seed)
     found = [*found, *PHRASES]
     short = [t for t in found if len(t.split()) <= 12]
@@ -402,7 +420,8 @@ def layouts(found: list[str], number: int = LAYOUTS, seed: int = SEED) -> tuple[
                 if rng.random() < 0.5:
                     spec, linked = pick(OTHER[kind]), kind in ("menu", "side") or rng.random() < 0.15
                     for _ in range(rng.integers(1, 9 if kind in ("menu", "comments", "side") else 3)):
-                        add(spec, pick(found if kind in ("comments", "advert", "foot") or rng.random() < 0.2 else short), 0, linked)
+                        text = pick(found if kind in ("comments", "advert", "foot") or rng.random() < 0.2 else short)
+                        add(spec, pick(others) if others and rng.random() < 0.3 else text, 0, linked)
 
         def telling(around: str) -> None:
             if rng.random() < 0.25:
@@ -441,13 +460,16 @@ def train(pages: DataFrame, page_id: str = "page_id", page: str = "html", max_pa
     chosen = (pages.select(F.col(page_id).alias("page_id")).dropna().distinct()
               .orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages))
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("array<struct<text: string, story: boolean>>")
     def some(values: pa.Array) -> pa.Array:
-        return pa.array([[b.text for b in blocks(t)] for t in texts(values)], pa.list_(pa.string()))
+        return pa.array([[{"text": b.text, "story": is_story(b)} for b in blocks(t)] for t in texts(values)],
+                        pa.list_(pa.struct([("text", pa.string()), ("story", pa.bool_())])))
 
     rows = (pages.select(F.col(page_id).alias("page_id"), F.col(page).alias("html"))
             .join(F.broadcast(chosen), "page_id").select("page_id", some("html").alias("found")).collect())  # max_pages rows
-    return Labeller().fit(*layouts([t for r in sorted(rows, key=lambda r: (r.page_id, r.found)) for t in r.found]))
+    found = [b for r in sorted(rows, key=lambda r: (r.page_id, [b.text for b in r.found])) for b in r.found]
+    stories = [b.text for b in found if b.story] or [b.text for b in found]
+    return Labeller().fit(*layouts(stories, others=[b.text for b in found if b.story is False]))
 
 
 def main_text(page: Column, model: Labeller) -> Column:
