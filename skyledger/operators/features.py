@@ -167,7 +167,12 @@ def ntz_seconds(c) -> F.Column:
             + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
 
 
-def turnaround_buffer(raw_flights: DataFrame, low: int = 15, high: int = 600) -> DataFrame:
+def from_ntz_seconds(seconds: F.Column) -> F.Column:
+    """The zone-free timestamp that many seconds after 1970-01-01."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
+def turnaround_buffer(raw_flights: DataFrame, low: int = 15, high: int = 600, with_arrival: bool = False) -> DataFrame:
     """Minutes from the tail's latest earlier actual arrival to each scheduled departure.
 
     "Earlier" means a strictly earlier scheduled departure of the same tail. The
@@ -176,6 +181,7 @@ def turnaround_buffer(raw_flights: DataFrame, low: int = 15, high: int = 600) ->
     range window, and across days by a window over one row per tail and day.
     Legs without a tail or departure time, or without an earlier arrival, get
     ``high``; the rest are floored to whole minutes and clamped to [low, high].
+    ``with_arrival`` adds that arrival as ``previous_arrival``.
     """
     legs = raw_flights.select(
         "flight_id", "tail_number", parse_timestamp("crs_dep_time").alias("crs_dep_time"),
@@ -192,10 +198,11 @@ def turnaround_buffer(raw_flights: DataFrame, low: int = 15, high: int = 600) ->
     prev = F.greatest("_prev_same_day", "_prev_days")
     minutes = F.floor((F.col("_dep_s") - prev) / 60)
     buffer = F.when(prev.isNull(), F.lit(high)).otherwise(F.least(F.lit(high), F.greatest(F.lit(low), minutes)))
-    computed = joined.select("flight_id", "tail_number", "crs_dep_time", buffer.cast("int").alias("computed_buffer_mins"))
+    computed = joined.select("flight_id", "tail_number", "crs_dep_time", buffer.cast("int").alias("computed_buffer_mins"),
+                             *([from_ntz_seconds(prev).alias("previous_arrival")] if with_arrival else []))
     unkeyed = legs.filter(F.col("tail_number").isNull() | F.col("crs_dep_time").isNull()).select(
         "flight_id", "tail_number", "crs_dep_time", F.lit(high).alias("computed_buffer_mins"))
-    return computed.unionByName(unkeyed)
+    return computed.unionByName(unkeyed, allowMissingColumns=with_arrival)
 
 
 def _with_clean(body: str) -> str:

@@ -52,3 +52,8 @@ def stream_airline_ontime(spark: SparkSession, root: str) -> DataFrame:
 def stream_departure_revisions(spark: SparkSession, root: str) -> DataFrame:
     out, chk = _stream_paths(spark, root, "departure_revisions")
     return streams.stream_departure_revisions(spark, root, out, chk)
+
+
+def stream_tight_turnarounds(spark: SparkSession, root: str) -> DataFrame:
+    out, chk = _stream_paths(spark, root, "tight_turnarounds")
+    return streams.stream_tight_turnarounds(spark, root, out, chk)

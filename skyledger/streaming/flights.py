@@ -21,9 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.columns import count_if, parse_timestamp, pct, round_half_up
+from skyledger.functions.sql import ts
 from skyledger.operators.cleaning import LANDED_COLUMNS, land_flights
+from skyledger.operators.features import turnaround_buffer
 from skyledger.sources.schemas import OTHER_FEEDS, RAW_FLIGHTS
 
+#: A turnaround shorter than this is tight.
+TIGHT_MINUTES = 35
+
 
 def flight_stream(spark: SparkSession, feed_root: str, name: str = "flights",
                   max_files_per_trigger: int | None = None, schema: T.StructType = RAW_FLIGHTS) -> DataFrame:
@@ -131,6 +136,21 @@ def stream_departure_revisions(spark: SparkSession, feed_root: str, out_path: st
                          "added_departures", F.sum("added_departures").over(received).alias("departures"))
 
 
+def stream_tight_turnarounds(spark: SparkSession, feed_root: str, out_path: str, checkpoint: str,
+                             below_minutes: int = TIGHT_MINUTES) -> DataFrame:
+    """Legs whose aircraft arrives less than ``below_minutes`` before their departure, or after it.
+
+    The stream keeps each distinct leg with its arrival, so a leg received late, however late, corrects the later
+    departures of its aircraft. Each run reads only new feed files, and makes the list anew from the legs kept.
+    """
+    leg = ["flight_id", "tail_number", "crs_dep_time", "actual_arr_time"]
+    received = flight_stream(spark, feed_root).filter(F.col("tail_number").isNotNull()).select(*leg)
+    legs = running_sums(received, leg, {"times_received": F.count(F.lit(1))}, out_path, checkpoint)
+    return (turnaround_buffer(legs, with_arrival=True)
+            .filter(F.col("previous_arrival").isNotNull() & (F.col("computed_buffer_mins") < below_minutes))
+            .select("flight_id", "tail_number", "crs_dep_time", "previous_arrival", "computed_buffer_mins").distinct())
+
+
 STREAM_DEPARTURE_REVISIONS_SQL = """
 WITH c AS (SELECT origin_airport, CAST(crs_dep_time AS DATE) AS dep_date, CAST(hour(crs_dep_time) AS INTEGER) AS dep_hour,
   received_at, count(*) AS added_departures
@@ -148,3 +168,14 @@ WITH p AS (SELECT origin_airport,
 SELECT origin_airport, CAST(t AS DATE) AS dep_date, CAST(hour(t) AS INTEGER) AS dep_hour, count(*) AS departures
 FROM p WHERE t IS NOT NULL GROUP BY 1, 2, 3
 """
+
+# Reference SQL (DuckDB): every leg looks up the earlier legs of its aircraft.
+STREAM_TIGHT_TURNAROUNDS_SQL = f"""
+WITH f AS (SELECT DISTINCT flight_id, tail_number, {ts('crs_dep_time')} AS dep, {ts('actual_arr_time')} AS arr
+  FROM flights WHERE tail_number IS NOT NULL),
+p AS (SELECT f.flight_id, f.tail_number, f.dep AS crs_dep_time, max(e.arr) AS previous_arrival
+  FROM f JOIN f e ON e.tail_number = f.tail_number AND e.dep < f.dep GROUP BY 1, 2, 3),
+b AS (SELECT *, CAST(least(600, greatest(15, floor((epoch(crs_dep_time) - epoch(previous_arrival)) / 60))) AS INTEGER) AS computed_buffer_mins
+  FROM p WHERE previous_arrival IS NOT NULL)
+SELECT * FROM b WHERE computed_buffer_mins < {TIGHT_MINUTES}
+"""
