@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from skyledger.operators import quality
+import rows
+from pyspark.sql import functions as F
+
+from skyledger.operators import current_legs, quality
+from skyledger.sources.tables import ROW_ORDER
 
 
 def shuffled_by(df, capsys) -> list[str]:
@@ -12,9 +16,24 @@ def shuffled_by(df, capsys) -> list[str]:
 
 
 def test_versions_differ_by_any_column_and_only_digests_are_shuffled(spark, capsys):
-    rows = [("a", "x", None), ("a", None, "x"), ("a", "x", None), ("b", "1", "23"), ("b", "12", "3"), ("c", None, None), ("c", None, None),
+    notes = [("a", "x", None), ("a", None, "x"), ("a", "x", None), ("b", "1", "23"), ("b", "12", "3"), ("c", None, None), ("c", None, None),
             ("d", "x", "y"), (None, "x", "y"), (None, "x", "y")]
-    found = quality.repeated_keys(spark.createDataFrame(rows, "flight_id string, left_note string, right_note string"))
+    found = quality.repeated_keys(spark.createDataFrame(notes, "flight_id string, left_note string, right_note string"))
     assert {tuple(r) for r in found.collect()} == {("a", 3, 2, True), ("b", 2, 2, True), ("c", 2, 1, False), (None, 2, 1, False)}
     exchanges = shuffled_by(found, capsys)
     assert exchanges and not any("note" in line for line in exchanges)
+
+
+def test_the_last_valid_record_counts_and_other_legs_stay_where_they_are(spark, capsys):
+    legs = rows.flights(spark, [{"flight_id": "a", "flight_number": 1}, {"flight_id": "b", "flight_number": 2}, {"flight_id": "a", "flight_number": 3},
+                                {"flight_id": "a", "flight_number": 4, "distance_miles": -1}, {"flight_id": None, "flight_number": 5},
+                                {"flight_id": None, "flight_number": 6}])
+    weather = rows.weather(spark, []).withColumn(ROW_ORDER, F.lit(0).cast("long"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = current_legs.current_legs(legs, rows.aircraft(spark, []), weather)
+        assert {(r.flight_id, r.flight_number) for r in found.collect()} == {("a", 3), ("b", 2), (None, 6)} and found.count() == 3
+        assert not any("flight_id" in line or ROW_ORDER in line for line in shuffled_by(found, capsys))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
