@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from skyledger.operators import trees
+from skyledger.operators.explain import log_odds_explainer
 
 LAYOUT = trees.Layout([[0.5, 1.5, 2.5], [0.5]], [3])
 INPUTS = ["a", "b", "c"]
@@ -44,3 +45,11 @@ def test_features_are_drawn_without_repeats():
     rng = np.random.default_rng(1)
     for tried in (1, 2, 4):
         assert (trees.features_tried(rng, 50, LAYOUT, trees.Rule(1, 1, tried)).sum(axis=1) == tried).all()
+
+
+def test_shapley_values_add_up_to_the_log_odds(blocks, spark, scratch):
+    spark.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
+    model = trees.fit_boosted(blocks[1], 0, 5, 0.3, 0.85, 2.0, LAYOUT, trees.Rule(3, 1, LAYOUT.n_features), 1)
+    rows = model.add_output(blocks[0], INPUTS, "p").distinct().collect()
+    encoded = np.array([[r.a, r.b, r.c == 0, r.c == 1, r.c == 2] for r in rows], float)
+    assert log_odds_explainer(model).output(encoded) == pytest.approx([2 * r.p for r in rows], abs=1e-6)
