@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from skyledger.plans import reports
+from skyledger.plans.feature_jobs import feature_table
+from skyledger.plans.inputs import published_cleaned
 
 
 def plan_text(df) -> str:
@@ -36,3 +38,13 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert a == b
+
+
+def test_features_leave_the_legs_where_they_are(spark, data_dir):
+    clean = published_cleaned(spark, f"{data_dir}/sf0.001")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "Exchange hashpartitioning" not in plan_text(feature_table(clean, None))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
