@@ -34,6 +34,23 @@ def test_forest_takes_few_jobs_whatever_its_depth(blocks, spark):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("forest")) <= 3
 
 
+def test_nodes_of_many_rows_still_fit_one_task(spark):
+    rows = spark.range(150_000, numPartitions=2).selectExpr("id % 4 + 0.0 a", "id % 2 + 0.0 b", "id % 3 + 0.0 c", "double(id % 4 > 1) label")
+    many = trees.row_blocks(rows, INPUTS, ["label"], LAYOUT)
+    spark.sparkContext.setJobGroup("many rows", "jobs of a forest over many rows")
+    trees.fit_forest(many, 0, 2, LAYOUT, trees.Rule(4, 1, LAYOUT.n_features), 1)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("many rows")) <= 3
+
+
+def test_packed_rows_and_targets_add_up_exactly():
+    n = np.array([1.0, 3.0, 2.0, 1.0])
+    for total in (np.array([-7.0, 30.0, 0.0, -1400.0]), np.array([0.5, -30.25, 0.0, 7.0])):
+        values, read = trees.packed(n, total)
+        found = read(trees.occupied(np.array([0, 2, 2, 0]), values, 3)[1])
+        assert len(values) == (1 if total[0] == -7 else 2)
+        assert np.array_equal(found, [[2, 5], [total[0] + total[3], total[1] + total[2]]])
+
+
 def test_boosted_trees_separate_the_classes(blocks, spark, scratch):
     spark.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     model = trees.fit_boosted(blocks[1], 0, 25, 0.3, 0.85, 2.0, LAYOUT, trees.Rule(3, 1, LAYOUT.n_features), 1)
