@@ -42,6 +42,18 @@ def test_nodes_of_many_rows_still_fit_one_task(spark):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("many rows")) <= 3
 
 
+def test_boosted_trees_share_blocks_among_few_tasks_and_stay_the_same(blocks, spark, scratch):
+    spark.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
+    parts = blocks[1].repartition(40)
+    spark.sparkContext.setJobGroup("boosted", "jobs of boosted trees")
+    models = [trees.fit_boosted(rows, 0, 4, 0.3, 0.85, 1.7, LAYOUT, trees.Rule(3, 1, LAYOUT.n_features), 1) for rows in (parts, blocks[1].coalesce(1))]
+    for one, other in zip(*(m.nodes for m in models)):
+        assert (one == other).all()
+    tracker = spark.sparkContext.statusTracker()
+    last = [tracker.getStageInfo(max(tracker.getJobInfo(job).stageIds)) for job in tracker.getJobIdsForGroup("boosted")]
+    assert max(stage.numTasks for stage in last if stage) <= spark.sparkContext.defaultParallelism
+
+
 def test_packed_rows_and_targets_add_up_exactly():
     n = np.array([1.0, 3.0, 2.0, 1.0])
     for total in (np.array([-7.0, 30.0, 0.0, -1400.0]), np.array([0.5, -30.25, 0.0, 7.0])):
