@@ -5,7 +5,7 @@ from __future__ import annotations
 import rows
 from pyspark.sql import functions as F
 
-from skyledger.operators import current_legs, quality
+from skyledger.operators import cleaning, current_legs, quality
 from skyledger.sources.tables import ROW_ORDER
 
 
@@ -37,3 +37,16 @@ def test_the_last_valid_record_counts_and_other_legs_stay_where_they_are(spark,
         assert not any("flight_id" in line or ROW_ORDER in line for line in shuffled_by(found, capsys))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_legs_are_not_shuffled_to_meet_their_weather(spark, capsys):
+    reports = [{"airport_code": "AAA", "utc_timestamp": "2024-07-01 09:00:00", "wind_speed": w} for w in (30.0, 31.0)]
+    legs = rows.flights(spark, [{"flight_id": "a", "crs_dep_time": "2024-07-01 09:59:00"}, {"flight_id": "b", "crs_dep_time": None}])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = cleaning.with_weather(cleaning.land_flights(legs), rows.weather(spark, reports))
+        assert sorted((r.flight_id, r.wind_speed) for r in found.collect()) == [("a", 30.0), ("a", 31.0), ("b", 8.0)]
+        assert not shuffled_by(found, capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
